@@ -67,13 +67,13 @@ def exact_quantiles(
     targets = targets.select(
         *group_cols, "name", "_pos", F.explode(F.array_distinct(F.array("_lo", "_hi"))).alias("_k")
     )
+    targets = targets.select(*[F.col(g).alias(f"_t_{g}") for g in group_cols], "name", "_pos", "_k")
     targets = broadcast_bounded(targets)
+    ranked = ranked.select(*group_cols, "_v", "_m", "_start")
 
-    cond = [ranked[g].eqNullSafe(targets[g]) for g in group_cols]
-    cond += [targets["_k"] >= ranked["_start"], targets["_k"] < ranked["_start"] + ranked["_m"]]
-    hits = ranked.join(targets, cond).select(
-        *[targets[g] for g in group_cols], "name", "_pos", "_k", ranked["_v"]
-    )
+    cond = [F.col(g).eqNullSafe(F.col(f"_t_{g}")) for g in group_cols]
+    cond += [F.col("_k") >= F.col("_start"), F.col("_k") < F.col("_start") + F.col("_m")]
+    hits = ranked.join(targets, cond).select(*group_cols, "name", "_pos", "_k", "_v")
     per_target = hits.groupBy(*group_cols, "name", "_pos").agg(
         F.min_by("_v", "_k").alias("_lo_v"), F.max_by("_v", "_k").alias("_hi_v")
     )
