@@ -27,18 +27,22 @@ UNKNOWN = "und"
 HOLDOUT_BUCKETS = 5
 DEFAULT_MAX_FEATURES = 100_000
 DEFAULT_TEMPERATURE = 4.0
+# One match per code point: it captures the n code points ahead and consumes
+# one, so matches never start inside a surrogate pair.
+GRAM_PATTERN = r"(?s)(?=(.{{{n}}}))."
 
 
 def ngrams(text: Column | str, sizes: Sequence[int] = NGRAM_SIZES) -> Column:
     """Character n-grams of the lower-cased text with white-space runs folded
     to one space (LF counts as a space) and one space of padding at each end.
-    N-grams made only of spaces carry no information and are left out."""
+    N-grams made only of spaces carry no information and are left out.
+
+    Each size is one regular-expression pass that captures, at every code
+    point, the ``n`` code points ahead of it, so the cost is linear in the
+    text length."""
     col = F.col(text) if isinstance(text, str) else text
     t = F.concat(F.lit(" "), F.lower(F.regexp_replace(col, f"{SPACE}+", " ")), F.lit(" "))
-    parts = []
-    for n in sizes:
-        grams = F.transform(F.sequence(F.lit(1), F.length(t) - n + 1), lambda i, n=n: F.substring(t, i, n))
-        parts.append(F.when(F.length(t) >= n, grams).otherwise(F.array().cast("array<string>")))
+    parts = [F.regexp_extract_all(t, F.lit(GRAM_PATTERN.format(n=n)), 1) for n in sizes]
     return F.filter(F.concat(*parts), lambda g: F.trim(g, F.lit(" ")) != "")
 
 
