@@ -10,10 +10,10 @@ Jaccard, |A∩B| / |A∪B|; two empty sets count as equal.
   (Chaudhuri, Ganti and Kaushik, ICDE 2006; Bayardo, Ma and Srikant, WWW
   2007): with the words of every set in one global order, rarest first, two
   sets reaching the threshold share a word among their first
-  ``|x| - ceil(t*|x|) + 1`` words.  Rare words make small join groups, and a
-  size filter drops pairs whose sizes alone rule the threshold out.  Each
-  candidate is kept only at its first shared prefix word, so no pair is
-  produced twice, and its Jaccard is computed exactly.
+  ``|x| - ceil(t*|x|) + 1`` words.  Rare words make small join groups;
+  size and position filters (Xiao et al., WWW 2008) drop pairs that cannot
+  reach the threshold before any word array is compared, and the Jaccard
+  of each remaining candidate is computed exactly.
 * ``greedy_gate``: in a given order, reject an item whose word set reaches
   the threshold with an earlier *retained* item.  Items sharing a word set
   are one node (at most its first item survives), so the work is on distinct
@@ -91,47 +91,70 @@ def prefix_length(n: Column, threshold: float) -> Column:
 
 
 def _global_order(sets: DataFrame, frequent: int) -> DataFrame:
-    """``sets`` (one row per distinct ``ws``) plus ``ord``: its words in the
-    global order, rarest first.  Only words held by at least ``frequent``
-    sets are looked up (a bounded table, broadcast after a size check); all
-    others sort first, by hash.  The exploded words regroup on ``ws``,
-    which the distinct sets are already partitioned on."""
-    exploded = sets.select("ws", F.explode("ws").alias("w"))
+    """``sets`` (one row per distinct ``ws``, with a unique ``sid``) plus
+    ``ord``: its words in the global order, rarest first.  Only words held by
+    at least ``frequent`` sets are looked up (a bounded table, broadcast
+    after a size check); all others sort first, by hash.  The exploded words
+    regroup on ``ws``, which the distinct sets are already partitioned on."""
+    exploded = sets.select("ws", "sid", F.explode("ws").alias("w"))
     freq = exploded.groupBy("w").agg(F.count(F.lit(1)).alias("df")).filter(F.col("df") >= frequent)
     ranked = exploded.join(broadcast_bounded(freq), "w", "left").select(
-        "ws", F.struct(F.coalesce("df", F.lit(0)).alias("df"), F.xxhash64("w").alias("h"), "w").alias("k")
+        "ws", "sid",
+        F.struct(F.coalesce("df", F.lit(0)).alias("df"), F.xxhash64("w").alias("h"), "w").alias("k"),
     )
-    ordered = ranked.groupBy("ws").agg(F.array_sort(F.collect_list("k")).alias("ks"))
-    return ordered.select("ws", F.transform("ks", lambda k: k["w"]).alias("ord"))
+    ordered = ranked.groupBy("ws").agg(F.first("sid").alias("sid"), F.array_sort(F.collect_list("k")).alias("ks"))
+    return ordered.select("ws", "sid", F.transform("ks", lambda k: k["w"]).alias("ord"))
 
 
 def similar_set_pairs(sets: DataFrame, threshold: float = DEFAULT_THRESHOLD,
-                      frequent: int = FREQUENT_WORD_SETS) -> DataFrame:
+                      frequent: int = FREQUENT_WORD_SETS, id_col: str | None = None) -> DataFrame:
     """All pairs of distinct non-empty word sets with Jaccard >= ``threshold``.
 
     ``sets`` has an array column ``ws`` (sorted distinct words; repeats are
-    collapsed here).  Returns ``ws_a, ws_b, jaccard`` with ``ws_a < ws_b``."""
+    collapsed here).  Returns ``ws_a, ws_b, jaccard`` with ``ws_a < ws_b``.
+    With ``id_col``, ``sets`` must be distinct on ``ws`` with a unique id per
+    set; the ids come back as ``id_a`` and ``id_b`` (ordered by ``ws``).
+
+    Candidates join on a shared prefix word under two filters evaluated in
+    the join: sizes (``|a| >= t|b|``) and positions (the words after the
+    shared one must still allow the overlap ``t/(1+t) (|a|+|b|)`` that the
+    threshold requires).  Only set ids and sizes travel through the
+    candidate join; survivors fetch their word arrays for the exact check."""
     if not 0.0 < threshold <= 1.0:
         raise ValueError("threshold must be in (0, 1]")
-    distinct = sets.select("ws").filter(F.size("ws") > 0).distinct()
-    ordered = _global_order(distinct, frequent)
-    n = F.size("ws")
-    pref = ordered.select("ws", n.alias("n"), F.slice("ord", 1, prefix_length(n, threshold)).alias("pref"))
-    toks = pref.select("ws", "n", "pref", F.posexplode("pref").alias("pos", "tok"))
-    a = toks.select(*[F.col(c).alias(f"{c}_a") for c in ("ws", "n", "pref", "pos", "tok")])
-    b = toks.select(*[F.col(c).alias(f"{c}_b") for c in ("ws", "n", "pref", "pos", "tok")])
-    smaller_first = (F.col("n_a") < F.col("n_b")) | ((F.col("n_a") == F.col("n_b")) & (F.col("ws_a") < F.col("ws_b")))
-    size_ok = F.col("n_a") >= F.ceil(F.col("n_b") * F.lit(float(threshold)) - F.lit(_EPS))
-    first_shared = F.size(
-        F.array_intersect(F.slice("pref_a", 1, F.col("pos_a")), F.slice("pref_b", 1, F.col("pos_b")))
-    ) == 0
-    cand = a.join(b, (F.col("tok_a") == F.col("tok_b")) & smaller_first & size_ok).filter(first_shared)
+    nonempty = sets.filter(F.size("ws") > 0)
+    if id_col:
+        keyed = nonempty.select("ws", F.col(id_col).alias("sid"))
+    else:
+        keyed = nonempty.select("ws").distinct().withColumn("sid", F.monotonically_increasing_id())
+    # Set ids must stay fixed between the candidate join and the lookups.
+    ordered = cut_lineage(_global_order(keyed, frequent))
+    n = F.size("ord")
+    toks = ordered.select("sid", n.alias("n"), F.posexplode(F.slice("ord", 1, prefix_length(n, threshold))).alias("pos", "tok"))
+    a = toks.select(*[F.col(c).alias(f"{c}_a") for c in ("sid", "n", "pos", "tok")])
+    b = toks.select(*[F.col(c).alias(f"{c}_b") for c in ("sid", "n", "pos", "tok")])
+    t = float(threshold)
+    smaller_first = (F.col("n_a") < F.col("n_b")) | ((F.col("n_a") == F.col("n_b")) & (F.col("sid_a") < F.col("sid_b")))
+    size_ok = F.col("n_a") >= F.ceil(F.col("n_b") * F.lit(t) - F.lit(_EPS))
+    need = F.ceil((F.col("n_a") + F.col("n_b")) * F.lit(t / (1.0 + t)) - F.lit(_EPS))
+    room = F.lit(1) + F.least(F.col("n_a") - F.col("pos_a") - 1, F.col("n_b") - F.col("pos_b") - 1)
+    cand = a.join(b, (F.col("tok_a") == F.col("tok_b")) & smaller_first & size_ok & (room >= need))
+    cand = cand.select("sid_a", "sid_b").distinct()
+    words = ordered.select("sid", "ws")
+    for side in ("a", "b"):
+        cand = cand.join(words.select(F.col("sid").alias(f"sid_{side}"), F.col("ws").alias(f"ws_{side}")), f"sid_{side}")
     inter = F.size(F.array_intersect("ws_a", "ws_b"))
-    jac = inter.cast("double") / (F.col("n_a") + F.col("n_b") - inter).cast("double")
-    scored = cand.select("ws_a", "ws_b", jac.alias("jaccard")).filter(F.col("jaccard") >= F.lit(float(threshold)))
-    lo = F.least("ws_a", "ws_b")
-    hi = F.greatest("ws_a", "ws_b")
-    return scored.select(lo.alias("ws_a"), hi.alias("ws_b"), "jaccard")
+    jac = inter.cast("double") / (F.size("ws_a") + F.size("ws_b") - inter).cast("double")
+    scored = cand.select("ws_a", "ws_b", "sid_a", "sid_b", jac.alias("jaccard")).filter(F.col("jaccard") >= F.lit(t))
+    a_first = F.col("ws_a") < F.col("ws_b")
+    out = scored.select(
+        F.when(a_first, F.col("ws_a")).otherwise(F.col("ws_b")).alias("ws_a"),
+        F.when(a_first, F.col("ws_b")).otherwise(F.col("ws_a")).alias("ws_b"),
+        "jaccard",
+        F.when(a_first, F.col("sid_a")).otherwise(F.col("sid_b")).alias("id_a"),
+        F.when(a_first, F.col("sid_b")).otherwise(F.col("sid_a")).alias("id_b"),
+    )
+    return out if id_col else out.drop("id_a", "id_b")
 
 
 def _mis_rounds(nodes: DataFrame, edges: DataFrame, max_rounds: int) -> DataFrame:
@@ -176,11 +199,8 @@ def greedy_gate(items: DataFrame, order_cols: Sequence[str], ws_col: str = "ws",
     keyed = items.withColumn("_ord", order)
     # One node per distinct word set, identified by its first item.
     nodes = keyed.groupBy(ws_col).agg(F.min("_ord").alias("id"))
-    nodes = cut_lineage(nodes)
-    pairs = similar_set_pairs(nodes.select(F.col(ws_col).alias("ws")), threshold, frequent)
-    ids_a = nodes.select(F.col(ws_col).alias("ws_a"), F.col("id").alias("id_a"))
-    ids_b = nodes.select(F.col(ws_col).alias("ws_b"), F.col("id").alias("id_b"))
-    edges = pairs.join(ids_a, "ws_a").join(ids_b, "ws_b").select(
+    pairs = similar_set_pairs(nodes.select(F.col(ws_col).alias("ws"), "id"), threshold, frequent, id_col="id")
+    edges = pairs.select(
         F.least("id_a", "id_b").alias("src"), F.greatest("id_a", "id_b").alias("dst"), "jaccard"
     )
     edges = cut_lineage(edges)
