@@ -32,6 +32,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bitext.functions.text import dedup_key
+from bitext.operators.skew import salted_join
 from bitext.session import broadcast_bounded, cut_lineage
 
 # Mersenne prime 2^31 - 1: hashes and coefficients are reduced modulo it so
@@ -198,7 +199,7 @@ def greedy_gate(items: DataFrame, order_cols: Sequence[str], ws_col: str = "ws",
     order = F.struct(*[F.col(c) for c in order_cols])
     keyed = items.withColumn("_ord", order)
     # One node per distinct word set, identified by its first item.
-    nodes = keyed.groupBy(ws_col).agg(F.min("_ord").alias("id"))
+    nodes = keyed.groupBy(ws_col).agg(F.min("_ord").alias("id"), F.count(F.lit(1)).alias("_rows"))
     pairs = similar_set_pairs(nodes.select(F.col(ws_col).alias("ws"), "id"), threshold, frequent, id_col="id")
     edges = pairs.select(
         F.least("id_a", "id_b").alias("src"), F.greatest("id_a", "id_b").alias("dst"), "jaccard"
@@ -209,12 +210,12 @@ def greedy_gate(items: DataFrame, order_cols: Sequence[str], ws_col: str = "ws",
 
     # Per node: retained or not, and the retained neighbours that come first.
     if status is None:
-        node_state = nodes.select(ws_col, "id", F.lit(True).alias("retained"))
+        node_state = nodes.select(ws_col, "id", "_rows", F.lit(True).alias("retained"))
         nbrs = None
     else:
         status = cut_lineage(status)
         node_state = nodes.join(status, "id", "left").select(
-            ws_col, "id", F.coalesce("retained", F.lit(True)).alias("retained")
+            ws_col, "id", "_rows", F.coalesce("retained", F.lit(True)).alias("retained")
         )
         kept = status.filter("retained").select("id")
         both = edges.select(F.col("dst").alias("id"), F.col("src").alias("nbr"), "jaccard").unionByName(
@@ -227,7 +228,7 @@ def greedy_gate(items: DataFrame, order_cols: Sequence[str], ws_col: str = "ws",
         node_state = node_state.join(nbrs, "id", "left")
     node_state = cut_lineage(node_state.withColumnRenamed("id", "_first"))
 
-    judged = keyed.join(node_state, ws_col)
+    judged = salted_join(keyed, node_state, [ws_col], "_rows", [F.col("_ord")])
     is_first = F.col("_ord") == F.col("_first")
     passed = F.col("retained") & is_first
     if nbrs is not None:
@@ -237,7 +238,7 @@ def greedy_gate(items: DataFrame, order_cols: Sequence[str], ws_col: str = "ws",
         best = F.lit(0.0)
     sim = F.when(passed, F.lit(0.0)).when(F.col("retained"), F.lit(1.0)).otherwise(best)
     out = judged.withColumns({"passed": passed, "min_hash_similarity": sim})
-    return out.drop("_ord", "_first", "retained", *(["_nbrs"] if nbrs is not None else []))
+    return out.drop("_ord", "_first", "_rows", "retained", *(["_nbrs"] if nbrs is not None else []))
 
 
 def pair_gate(pairs: DataFrame, threshold: float = DEFAULT_THRESHOLD, key: Sequence[str] = ("dataset_id", "index"),

@@ -138,3 +138,16 @@ def test_minhash_ignores_order_case_and_repeats(spark):
     empty = spark.createDataFrame([("!!",)], "t string").select(
         neardup.minhash_signature(neardup.word_set("t")).alias("s")).first()["s"]
     assert empty == [neardup.PRIME] * 128
+
+
+def test_hot_keys_split_gives_same_marks(spark):
+    from bitext.operators.skew import salted_join
+
+    rows = [(i, "boiler" if i % 3 else f"t{i % 7}") for i in range(400)]
+    df = spark.createDataFrame(rows, "i long, t string")
+    want = {r["i"]: r["exact_duplicate_seen"] for r in mark_exact_duplicates(df, ["t"], ["i"]).collect()}
+    per_key = df.groupBy("t").agg(F.min("i").alias("first"), F.count(F.lit(1)).alias("n"))
+    joined = salted_join(df, per_key, ["t"], "n", [F.col("i")], hot_rows=10, buckets=8)
+    got = {r["i"]: r["i"] != r["first"] for r in joined.collect()}
+    assert got == want and len(got) == 400
+    assert want[1] is False and want[2] is True
