@@ -39,10 +39,19 @@ def length_ratio(words1: ColumnOrName, words2: ColumnOrName) -> Column:
     )
 
 
-def number_similarity(numbers1: ColumnOrName, numbers2: ColumnOrName) -> Column:
+def number_similarity(numbers1: ColumnOrName, numbers2: ColumnOrName, multiset: bool = False) -> Column:
     """Distinct digit runs found on both sides over the length of the longer
-    list; 1.0 when either side has no digit run."""
+    list; 1.0 when either side has no digit run.  With ``multiset`` a run
+    repeated on both sides counts as often as it occurs on both, so
+    identical sides always score 1.0."""
     a, b = _col(numbers1), _col(numbers2)
+    if multiset:
+        def both(acc: Column, v: Column) -> Column:
+            return acc + F.least(F.size(F.filter(a, lambda x: x == v)), F.size(F.filter(b, lambda y: y == v)))
+
+        shared = F.aggregate(F.array_intersect(a, b), F.lit(0), both)
+    else:
+        shared = F.size(F.array_intersect(a, b))
     return F.when((F.size(a) == 0) | (F.size(b) == 0), F.lit(1.0)).otherwise(
-        F.size(F.array_intersect(a, b)).cast("double") / F.greatest(F.size(a), F.size(b)).cast("double")
+        shared.cast("double") / F.greatest(F.size(a), F.size(b)).cast("double")
     )

@@ -33,11 +33,13 @@ def strip_tags(c: ColumnOrName) -> Column:
     return F.regexp_replace(_col(c), "<[^>]+>", "")
 
 
-def collapse_char_runs(c: ColumnOrName) -> Column:
+def collapse_char_runs(c: ColumnOrName, protect_digits: bool = False) -> Column:
     """A run of four or more equal code points (other than LF) becomes one.
 
-    Digits count too, so ``10000`` becomes ``10``; runs of two or three stay."""
-    return F.regexp_replace(_col(c), r"([^\n])\1{3,}", "$1")
+    Digits count too by default, so ``10000`` becomes ``10``; with
+    ``protect_digits`` digit runs are left alone.  Runs of two or three stay."""
+    pattern = r"([^\n\p{Nd}])\1{3,}" if protect_digits else r"([^\n])\1{3,}"
+    return F.regexp_replace(_col(c), pattern, "$1")
 
 
 def collapse_word_runs(c: ColumnOrName) -> Column:
@@ -49,20 +51,28 @@ def collapse_word_runs(c: ColumnOrName) -> Column:
     return F.regexp_replace(_col(c), pattern, "$1")
 
 
-def capitalize_sentences(c: ColumnOrName) -> Column:
+def capitalize_sentences(c: ColumnOrName, keep_space: bool = False) -> Column:
     """Upper-case the word character that follows ``.``, ``!`` or ``?`` and
     delete the white space in between (``hello. world`` gives ``hello.World``).
+    With ``keep_space`` the white space stays (``hello. World``).
 
     The text is cut at every such gap; each piece after the first starts with
     the word character to upper-case (full case mapping, so ``ß`` gives ``SS``).
     """
-    pieces = F.split(_col(c), rf"(?<=[.!?]){SPACE}*(?={WORD})")
-    fixed = F.transform(
-        pieces,
-        lambda piece, i: F.when(i == 0, piece).otherwise(
-            F.concat(F.upper(F.substring(piece, 1, 1)), F.substring(piece, 2, 2**31 - 1))
-        ),
-    )
+    if keep_space:
+        pieces = F.split(_col(c), rf"(?<=[.!?])(?={SPACE}*{WORD})")
+
+        def fix(piece: Column) -> Column:
+            lead = F.regexp_extract(piece, f"^{SPACE}*", 0)
+            k = F.length(lead)
+            return F.concat(lead, F.upper(F.substring(piece, k + 1, 1)), F.substring(piece, k + 2, 2**31 - 1))
+    else:
+        pieces = F.split(_col(c), rf"(?<=[.!?]){SPACE}*(?={WORD})")
+
+        def fix(piece: Column) -> Column:
+            return F.concat(F.upper(F.substring(piece, 1, 1)), F.substring(piece, 2, 2**31 - 1))
+
+    fixed = F.transform(pieces, lambda piece, i: F.when(i == 0, piece).otherwise(fix(piece)))
     return F.array_join(fixed, "")
 
 
@@ -73,17 +83,21 @@ def clean_text(
     char_runs: bool = True,
     word_runs: bool = True,
     capitalize: bool = True,
+    protect_digits: bool = False,
+    keep_space: bool = False,
 ) -> Column:
-    """The four cleaners in their fixed order, each switchable."""
+    """The four cleaners in their fixed order, each switchable.
+    ``protect_digits`` and ``keep_space`` are the corrections of
+    ``collapse_char_runs`` and ``capitalize_sentences``; both off by default."""
     out = _col(c)
     if tags:
         out = strip_tags(out)
     if char_runs:
-        out = collapse_char_runs(out)
+        out = collapse_char_runs(out, protect_digits)
     if word_runs:
         out = collapse_word_runs(out)
     if capitalize:
-        out = capitalize_sentences(out)
+        out = capitalize_sentences(out, keep_space)
     return out
 
 

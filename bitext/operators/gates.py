@@ -17,12 +17,17 @@ def word_counts(pairs: DataFrame) -> DataFrame:
     return pairs.withColumns({"words1": word_count("text1"), "words2": word_count("text2")})
 
 
-def length_ratio_gate(pairs: DataFrame, limit: float = 1.7, verdict: str = "length_passed") -> DataFrame:
+def length_ratio_gate(pairs: DataFrame, limit: float = 1.7, verdict: str = "length_passed",
+                      reject_empty: bool = False) -> DataFrame:
     """``length_clash_diff_ratio`` = larger word count / smaller (0.0 when a
-    side has no words); passes when the ratio is at most ``limit``."""
-    ratio = length_ratio(word_count("text1"), word_count("text2"))
-    out = pairs.withColumn("length_clash_diff_ratio", ratio)
-    return out.withColumn(verdict, F.col("length_clash_diff_ratio") <= F.lit(float(limit)))
+    side has no words); passes when the ratio is at most ``limit``.  A side
+    without words passes unless ``reject_empty``."""
+    w1, w2 = word_count("text1"), word_count("text2")
+    out = pairs.withColumn("length_clash_diff_ratio", length_ratio(w1, w2))
+    ok = F.col("length_clash_diff_ratio") <= F.lit(float(limit))
+    if reject_empty:
+        ok = ok & (F.least(w1, w2) > 0)
+    return out.withColumn(verdict, ok)
 
 
 def number_lists(pairs: DataFrame) -> DataFrame:
@@ -31,13 +36,15 @@ def number_lists(pairs: DataFrame) -> DataFrame:
 
 
 def number_agreement_gate(
-    pairs: DataFrame, threshold: float = 0.75, verdict: str = "numbers_passed", keep_lists: bool = False
+    pairs: DataFrame, threshold: float = 0.75, verdict: str = "numbers_passed", keep_lists: bool = False,
+    multiset: bool = False,
 ) -> DataFrame:
     """``number_clash_similarity`` = distinct shared digit runs / longer list;
     1.0 and a pass when either side has none; otherwise passes when the
-    similarity is strictly above ``threshold``."""
+    similarity is strictly above ``threshold``.  ``multiset`` counts repeated
+    runs as often as both sides hold them."""
     out = number_lists(pairs)
-    out = out.withColumn("number_clash_similarity", number_similarity("numbers1", "numbers2"))
+    out = out.withColumn("number_clash_similarity", number_similarity("numbers1", "numbers2", multiset))
     empty = (F.size("numbers1") == 0) | (F.size("numbers2") == 0)
     out = out.withColumn(verdict, empty | (F.col("number_clash_similarity") > F.lit(float(threshold))))
     return out if keep_lists else out.drop("numbers1", "numbers2")

@@ -102,12 +102,14 @@ def preset_steps(preset: Preset, scorer: langid.Scorer | None) -> list[Step]:
     return steps
 
 
-def read_usable_pairs(spark: SparkSession, tables_dir: str, max_pairs: int | None = DEFAULT_MAX_PAIRS) -> DataFrame:
+def read_usable_pairs(spark: SparkSession, tables_dir: str, max_pairs: int | None = DEFAULT_MAX_PAIRS,
+                      strict: bool = False) -> DataFrame:
     """Raw pairs of the corpora whose files are present (status ``ok`` or
-    ``unequal``), first ``max_pairs`` raw line numbers of each."""
+    ``unequal``; only ``ok`` when ``strict``), first ``max_pairs`` raw line
+    numbers of each."""
     t = Tables(spark, tables_dir)
     manifest, lines = t.manifest(), t.lines()
-    usable = corpora.usable_manifest(manifest, corpora.validate_manifest(manifest, lines))
+    usable = corpora.usable_manifest(manifest, corpora.validate_manifest(manifest, lines), strict)
     return corpora.read_corpora(usable, lines, max_pairs)
 
 
@@ -123,19 +125,23 @@ def judge_pairs(pairs: DataFrame, preset: Preset, scorer: langid.Scorer | None)
 
 
 def curate_corpus(spark: SparkSession, tables_dir: str, preset: str | Preset = "production",
-                  out_dir: str | None = None, max_pairs: int | None = DEFAULT_MAX_PAIRS) -> DataFrame:
+                  out_dir: str | None = None, max_pairs: int | None = DEFAULT_MAX_PAIRS,
+                  include_rejected: bool = False, strict: bool = False) -> DataFrame:
     """Run a curation preset end to end and return the written report.
 
     Writes ``<out_dir>/report`` (zstd Parquet, overwritten) and, for presets
     with an export, ``<out_dir>/export`` (text part files of the same
-    accepted pairs).  Both come from one materialised judged table."""
+    accepted pairs).  Both come from one materialised judged table.
+    ``include_rejected`` keeps rejected pairs in reports that otherwise hold
+    accepted ones only; ``strict`` skips corpora whose files differ in
+    length instead of truncating the longer file."""
     p = PRESETS[preset] if isinstance(preset, str) else preset
     out = out_dir or new_run_dir(spark, f"curate_{p.name}")
     scorer = fitted_scorer(spark, tables_dir) if p.lang_threshold is not None else None
-    judged = judge_pairs(read_usable_pairs(spark, tables_dir, max_pairs), p, scorer)
+    judged = judge_pairs(read_usable_pairs(spark, tables_dir, max_pairs, strict), p, scorer)
     keep = [*p.columns] + (["dataset_id", "text1", "text2"] if p.export else [])
     judged = judged.select(*dict.fromkeys(keep))
-    if p.accepted_only:
+    if p.accepted_only and not include_rejected:
         judged = judged.filter(F.col("eval"))
     judged = cut_lineage(judged)
     write_report(judged.select(*p.columns), f"{out}/report")

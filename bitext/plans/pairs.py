@@ -163,7 +163,24 @@ def length_profile_per_corpus(spark: SparkSession, tables_dir: str) -> DataFrame
     )
 
 
-def validate_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per manifest row: line counts, status, language check and BOM flag."""
+def validate_manifest(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Per manifest row: line counts, status, language check and BOM flag.
+    Corpora that are not ``ok`` are also written to a quarantine table under
+    ``out_dir``; curation reads only ``ok`` and ``unequal`` corpora."""
+    from bitext.session import new_run_dir
+    from bitext.sources.reports import read_report, write_report
+
     t = Tables(spark, tables_dir)
-    return corpora.validate_manifest(t.manifest(), t.lines())
+    out = out_dir or new_run_dir(spark, "validate_manifest")
+    write_report(corpora.validate_manifest(t.manifest(), t.lines()), f"{out}/validation")
+    validation = read_report(spark, f"{out}/validation")
+    write_report(corpora.quarantined_corpora(validation), f"{out}/quarantine")
+    return validation
+
+
+def first_pairs(spark: SparkSession, tables_dir: str, n: int = 10_000) -> DataFrame:
+    """Preview: the first ``n`` raw pairs in (dataset_id, index) order, a
+    bounded top-k rather than a full sort."""
+    from bitext.operators.sampling import first_rows
+
+    return first_rows(load_pairs(spark, tables_dir).select("dataset_id", "index", "text1", "text2"), n)

@@ -29,15 +29,37 @@ def corpus_files(manifest: DataFrame) -> DataFrame:
     return src.unionByName(tgt)
 
 
-def tag_lines(manifest: DataFrame, lines: DataFrame, max_index: int | None = None) -> DataFrame:
-    """Lines of the manifest's files with their corpus and side.
+# Most file paths a scan filter lists; beyond it the filter is left out.
+MAX_LISTED_FILES = 10_000
+
+
+def bounded_values(df: DataFrame, column: str, max_values: int) -> list | None:
+    """The distinct values of a small column, or None when there are more
+    than ``max_values`` (nothing larger is brought to the driver)."""
+    rows = df.select(column).distinct().limit(max_values + 1).collect()
+    return None if len(rows) > max_values else [r[0] for r in rows]
+
+
+def side_lines(manifest: DataFrame, lines: DataFrame, side: int, max_index: int | None = None) -> DataFrame:
+    """Lines of the manifest's source (``side`` 1) or target (2) files with
+    their corpus lineage and ``index``.
 
-    The manifest side is small and broadcast after a size check.  A line cap,
-    when given, is applied to raw line numbers before anything else."""
-    files = broadcast_bounded(corpus_files(manifest))
+    The file paths also go into the scan as an ``IN`` filter, so a line table
+    stored in file order lets Parquet skip the other side's row groups.  The
+    manifest's files are broadcast after a size check.  A line cap applies
+    to raw line numbers before anything else."""
+    files = corpus_files(manifest).filter(F.col("side") == side)
+    paths = bounded_values(files, "file_path", MAX_LISTED_FILES)
+    if paths is not None:
+        lines = lines.filter(F.col("file_path").isin(paths))
     if max_index is not None:
         lines = lines.filter(F.col("line_no") < F.lit(max_index))
-    return lines.join(files, "file_path").withColumnRenamed("line_no", "index")
+    return lines.join(broadcast_bounded(files), "file_path").withColumnRenamed("line_no", "index")
+
+
+def tag_lines(manifest: DataFrame, lines: DataFrame, max_index: int | None = None) -> DataFrame:
+    """Lines of the manifest's files (both sides) with their corpus and side."""
+    return side_lines(manifest, lines, 1, max_index).unionByName(side_lines(manifest, lines, 2, max_index))
 
 
 def read_corpora(manifest: DataFrame, lines: DataFrame, max_index: int | None = None) -> DataFrame:
@@ -46,16 +68,16 @@ def read_corpora(manifest: DataFrame, lines: DataFrame, max_index: int | None =
     Trailing lines of the longer file have no partner and drop (files of
     unequal length are truncated, as positional alignment implies).  Texts are
     raw; ``expected_lang1``/``expected_lang2`` are the manifest's languages as
-    written.  The lines are scanned once and shuffled once on
-    ``(dataset_id, index)``; both sides of the join reuse that exchange."""
-    tagged = tag_lines(manifest, lines, max_index).repartition("dataset_id", "index")
-    src = tagged.filter(F.col("side") == 1).select(
+    written.  Each side is scanned with its own file filter and shuffled once
+    on ``(dataset_id, index)``; later per-pair aggregations keep that
+    partitioning."""
+    src = side_lines(manifest, lines, 1, max_index).select(
         "dataset_id", "path", "src_file", "tgt_file", "index",
         F.col("line").alias("text1"),
         F.col("src_lang").alias("expected_lang1"),
         F.col("tgt_lang").alias("expected_lang2"),
     )
-    tgt = tagged.filter(F.col("side") == 2).select("dataset_id", "index", F.col("line").alias("text2"))
+    tgt = side_lines(manifest, lines, 2, max_index).select("dataset_id", "index", F.col("line").alias("text2"))
     return src.join(tgt, ["dataset_id", "index"]).select(*PAIR_COLUMNS)
 
 
@@ -97,7 +119,16 @@ def validate_manifest(manifest: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
-def usable_manifest(manifest: DataFrame, validation: DataFrame) -> DataFrame:
-    """Manifest rows curation may read: status ``ok`` or ``unequal``."""
-    keep = validation.filter(F.col("status").isin("ok", "unequal")).select("dataset_id")
+def usable_manifest(manifest: DataFrame, validation: DataFrame, strict: bool = False) -> DataFrame:
+    """Manifest rows curation may read: status ``ok`` or ``unequal``, or only
+    ``ok`` when ``strict`` (files of unequal length are then left out rather
+    than silently truncated)."""
+    statuses = ("ok",) if strict else ("ok", "unequal")
+    keep = validation.filter(F.col("status").isin(*statuses)).select("dataset_id")
     return manifest.join(broadcast_bounded(keep), "dataset_id", "left_semi")
+
+
+def quarantined_corpora(validation: DataFrame) -> DataFrame:
+    """Validation rows of corpora that are not ``ok``: missing files or files
+    of unequal length."""
+    return validation.filter(F.col("status") != "ok")
