@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 
 from bitext.functions.text import dedup_key
 from bitext.operators.skew import salted_join
-from bitext.session import broadcast_bounded, cut_lineage
+from bitext.session import cut_lineage
 
 # Mersenne prime 2^31 - 1: hashes and coefficients are reduced modulo it so
 # that a * x + b fits in a signed 64-bit integer.
@@ -44,6 +44,9 @@ DEFAULT_SEED = 1
 # Words seen in at least this many distinct sets are ordered by frequency;
 # rarer words all sort before them, by hash.
 FREQUENT_WORD_SETS = 64
+# At most this many frequent words are looked up (the most frequent ones);
+# any global order keeps the join exact, so the bound costs no matches.
+MAX_FREQUENT_WORDS = 200_000
 # Guards ceil(t * n) against rounding up past an integer.
 _EPS = 1e-9
 
@@ -94,12 +97,13 @@ def prefix_length(n: Column, threshold: float) -> Column:
 def _global_order(sets: DataFrame, frequent: int) -> DataFrame:
     """``sets`` (one row per distinct ``ws``, with a unique ``sid``) plus
     ``ord``: its words in the global order, rarest first.  Only words held by
-    at least ``frequent`` sets are looked up (a bounded table, broadcast
-    after a size check); all others sort first, by hash.  The exploded words
+    at least ``frequent`` sets are looked up (at most ``MAX_FREQUENT_WORDS``
+    of them, broadcast); all others sort first, by hash.  The exploded words
     regroup on ``ws``, which the distinct sets are already partitioned on."""
     exploded = sets.select("ws", "sid", F.explode("ws").alias("w"))
     freq = exploded.groupBy("w").agg(F.count(F.lit(1)).alias("df")).filter(F.col("df") >= frequent)
-    ranked = exploded.join(broadcast_bounded(freq), "w", "left").select(
+    freq = F.broadcast(freq.orderBy(F.desc("df"), F.asc("w")).limit(MAX_FREQUENT_WORDS))
+    ranked = exploded.join(freq, "w", "left").select(
         "ws", "sid",
         F.struct(F.coalesce("df", F.lit(0)).alias("df"), F.xxhash64("w").alias("h"), "w").alias("k"),
     )
@@ -200,6 +204,8 @@ def greedy_gate(items: DataFrame, order_cols: Sequence[str], ws_col: str = "ws",
     keyed = items.withColumn("_ord", order)
     # One node per distinct word set, identified by its first item.
     nodes = keyed.groupBy(ws_col).agg(F.min("_ord").alias("id"), F.count(F.lit(1)).alias("_rows"))
+    # Materialised once: the similarity join and the node states both read it.
+    nodes = cut_lineage(nodes)
     pairs = similar_set_pairs(nodes.select(F.col(ws_col).alias("ws"), "id"), threshold, frequent, id_col="id")
     edges = pairs.select(
         F.least("id_a", "id_b").alias("src"), F.greatest("id_a", "id_b").alias("dst"), "jaccard"
