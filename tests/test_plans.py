@@ -4,7 +4,6 @@ pair table shuffles once, and nothing is gathered into one task."""
 from __future__ import annotations
 
 from bitext.plans import pairs, reports
-from bitext.sources.tables import Tables
 
 
 def plan(df) -> str:

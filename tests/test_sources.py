@@ -7,7 +7,6 @@ import os
 import tempfile
 
 import pytest
-from pyspark.sql import functions as F
 
 from bitext.sources import corpora
 from bitext.sources.export import parse_export_lines, read_pairs_text, write_pairs_text
