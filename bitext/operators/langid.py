@@ -109,13 +109,14 @@ class Scorer:
         return cls(labels, [prior[x] for x in labels], broadcast_bounded(wide, max_features), temperature)
 
     def sums(self, grams: DataFrame, suffix: str = "", when: Column | None = None) -> list[Column]:
-        """Per-label weight sums and the n-gram count, optionally restricted
-        to rows where ``when`` holds (one aggregation can score both sides)."""
+        """Per-label weight sums and the count of known n-grams, optionally
+        restricted to rows where ``when`` holds (one aggregation can score
+        both sides)."""
         def pick(c: Column) -> Column:
             return c if when is None else F.when(when, c)
 
         out = [F.sum(pick(F.col("w")[i])).alias(f"_s{suffix}_{i}") for i in range(len(self.labels))]
-        return out + [F.count(pick(F.lit(1))).alias(f"_n{suffix}")]
+        return out + [F.count(pick(F.col("w"))).alias(f"_n{suffix}")]
 
     def decide(self, suffix: str = "") -> tuple[Column, Column]:
         """(label, probability) from the sums named by ``suffix``."""
@@ -141,17 +142,20 @@ class Scorer:
         return exploded.join(self.table, "feature")
 
 
-def score_texts(scorer: Scorer, df: DataFrame, keys: Sequence[str], text_col: str = "text") -> DataFrame:
-    """``df`` plus ``label`` and ``prob`` for ``text_col``; ``keys`` must be
-    unique.  Texts without a known n-gram get ``und`` and 0.0."""
-    grams = scorer.grams(df, keys, text_col)
-    sums = grams.groupBy(*keys).agg(*scorer.sums(grams))
+def score_texts(scorer: Scorer, df: DataFrame, keys: Sequence[str], text_col: str = "text",
+                carry: Sequence[str] = ()) -> DataFrame:
+    """``keys``, ``carry`` and the top ``label`` and ``prob`` of ``text_col``
+    for each row of ``df``; ``keys`` must be unique.  Texts without a known
+    n-gram get ``und`` and 0.0.
+
+    One pass: n-grams are exploded (a text without any keeps one empty row),
+    looked up in the broadcast model and summed per key with map-side
+    partial aggregation, so the rows are never joined back."""
+    exploded = df.select(*keys, *carry, F.explode_outer(ngrams(text_col)).alias("feature"))
+    grams = exploded.join(scorer.table, "feature", "left")
+    sums = grams.groupBy(*keys, *carry).agg(*scorer.sums(grams))
     label, prob = scorer.decide()
-    scores = sums.select(*keys, label.alias("label"), prob.alias("prob"))
-    out = df.join(scores, list(keys), "left")
-    return out.withColumns(
-        {"label": F.coalesce("label", F.lit(UNKNOWN)), "prob": F.coalesce("prob", F.lit(0.0))}
-    )
+    return sums.select(*keys, *carry, label.alias("label"), prob.alias("prob"))
 
 
 def score_pairs(scorer: Scorer, pairs: DataFrame, keys: Sequence[str] = ("dataset_id", "index")) -> DataFrame:
@@ -205,7 +209,7 @@ def evaluate(scorer: Scorer, samples: DataFrame) -> DataFrame:
     held = samples.filter(F.col("lang").isNotNull() & holdout("sample_id")).select(
         "sample_id", "text", normalize_label("lang").alias("truth")
     )
-    scored = score_texts(scorer, held, ["sample_id"])
+    scored = score_texts(scorer, held, ["sample_id"], "text", carry=("truth",))
     agg = scored.groupBy(F.col("truth").alias("lang")).agg(
         F.count(F.lit(1)).alias("n"), F.count_if(F.col("label") == F.col("truth")).alias("correct")
     )

@@ -47,11 +47,12 @@ def lang_evaluate(spark: SparkSession, tables_dir: str) -> DataFrame:
     return langid.evaluate(scorer, Tables(spark, tables_dir).lang_samples())
 
 
-def scored_sides(spark: SparkSession, tables_dir: str, scorer: langid.Scorer | None = None) -> DataFrame:
+def scored_sides(spark: SparkSession, tables_dir: str, scorer: langid.Scorer | None = None,
+                 carry: tuple[str, ...] = ()) -> DataFrame:
     """One row per pair side with its top label and probability."""
     scorer = scorer or fitted_scorer(spark, tables_dir)
     sides = pair_sides(load_clean_pairs(spark, tables_dir))
-    return langid.score_texts(scorer, sides, ["dataset_id", "index", "side"])
+    return langid.score_texts(scorer, sides, ["dataset_id", "index", "side"], carry=carry)
 
 
 def identify_language(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -70,9 +71,7 @@ def language_gate(spark: SparkSession, tables_dir: str, threshold: float = PRODU
 
 def language_confusion_per_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per corpus, side and found label: pairs, next to the expected language."""
-    scorer = fitted_scorer(spark, tables_dir)
-    sides = pair_sides(load_clean_pairs(spark, tables_dir))
-    scored = langid.score_texts(scorer, sides, ["dataset_id", "index", "side"])
-    return scored.groupBy("dataset_id", "side", "label").agg(
-        F.lower(F.first("expected_lang")).alias("expected"), F.count(F.lit(1)).alias("pairs")
+    scored = scored_sides(spark, tables_dir, carry=("expected_lang",))
+    return scored.groupBy("dataset_id", "side", "label", F.lower("expected_lang").alias("expected")).agg(
+        F.count(F.lit(1)).alias("pairs")
     ).select("dataset_id", "side", "label", "expected", "pairs")

@@ -43,7 +43,7 @@ def test_gate_cases(spark):
 
 
 def test_source_sides_are_english(spark, data_dir, scorer):
-    sides = language.scored_sides(spark, f"{data_dir}/sf0.01", scorer)
+    sides = language.scored_sides(spark, f"{data_dir}/sf0.01", scorer, carry=("text",))
     src = sides.filter((F.col("side") == 1) & (F.size(F.split(F.trim("text"), " +")) >= 3))
     share = src.filter(F.col("label") == "en").count() / src.count()
     assert share >= 0.95
