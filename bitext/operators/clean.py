@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bitext.functions.metrics import char_length
-from bitext.functions.text import curation_clean
+from bitext.functions.text import clean_text, strip_text
+from bitext.functions.unicode import normalize_unicode
 
 
 def clean_pairs(
@@ -18,7 +19,8 @@ def clean_pairs(
     **flags: bool,
 ) -> DataFrame:
     """Clean ``text1`` and ``text2`` as curation does: strip once, the four
-    cleaners (each switchable through ``flags``), then Unicode normalisation.
+    cleaners (each switchable through ``flags``), then Unicode normalisation
+    (``curation_clean``).
 
     Never drops a pair; an empty line gives an empty text.  ``keep_raw`` keeps
     the stored lines as ``raw_text1``/``raw_text2``; ``with_lengths`` adds the
@@ -26,12 +28,16 @@ def clean_pairs(
     out = pairs
     if keep_raw:
         out = out.withColumns({"raw_text1": F.col("text1"), "raw_text2": F.col("text2")})
+    # Two projections: the regular expressions run once per text, and the
+    # normal-form step (a Python function) reads their result as a column
+    # instead of re-evaluating them around the Python call.
     out = out.withColumns(
         {
-            "text1": curation_clean("text1", form, **flags),
-            "text2": curation_clean("text2", form, **flags),
+            "text1": clean_text(strip_text("text1"), **flags),
+            "text2": clean_text(strip_text("text2"), **flags),
         }
     )
+    out = out.withColumns({"text1": normalize_unicode("text1", form), "text2": normalize_unicode("text2", form)})
     if with_lengths:
         out = out.withColumns({"len_text1": char_length("text1"), "len_text2": char_length("text2")})
     return out
