@@ -83,7 +83,9 @@ def number_step(threshold: float) -> Step:
 
 def near_duplicate_step(threshold: float) -> Step:
     def apply(df: DataFrame, v: str) -> DataFrame:
-        judged = neardup.pair_gate(df, threshold).withColumnRenamed("passed", v)
+        # One small row per pair, materialised so later reads of the chain do
+        # not rerun the multi-stage gate.
+        judged = cut_lineage(neardup.pair_gate(df, threshold).withColumnRenamed("passed", v))
         return df.join(judged, ["dataset_id", "index"], "left")
 
     return Step("near_duplicate", apply, cross_row=True, metrics=("min_hash_similarity1", "min_hash_similarity2"))
@@ -118,7 +120,15 @@ def judge_pairs(pairs: DataFrame, preset: Preset, scorer: langid.Scorer | None)
     Adds cleaned lengths, every metric, ``eval`` and the joint language
     probability when the language gate runs."""
     cleaned = clean_pairs(pairs, with_lengths=True)
-    judged = audit_pairs(cleaned, preset_steps(preset, scorer))
+    steps = preset_steps(preset, scorer)
+    if any(s.cross_row for s in steps):
+        # A cross-row step reads the pairs in several stages: materialise the
+        # cleaned pairs once and let it read them directly.  Every step runs
+        # on every pair and none changes the texts, so the order of the
+        # steps does not change any verdict.
+        cleaned = cut_lineage(cleaned)
+        steps = sorted(steps, key=lambda s: not s.cross_row)
+    judged = audit_pairs(cleaned, steps)
     if preset.lang_threshold is not None:
         judged = judged.withColumn("lang_identify_prob", joint_language_confidence(judged))
     return judged
