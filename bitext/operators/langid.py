@@ -7,13 +7,17 @@ n-gram of a bounded vocabulary, plus one prior row per label (feature
 (broadcast after a size check: at most ``max_features`` rows), sums the
 weights per text with partial aggregation, and turns the per-label scores into
 a top label and its softmax probability.  Texts are scored whole.
+
+``model_scorer`` plugs in a user's own model instead (loaded once per Python
+worker, fed Arrow batches); ``language_gate`` works with either.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -219,3 +223,32 @@ def evaluate(scorer: Scorer, samples: DataFrame) -> DataFrame:
 def training_rows(samples: DataFrame) -> DataFrame:
     """Labelled samples outside the held-out bucket."""
     return samples.filter(F.col("lang").isNotNull() & ~holdout("sample_id"))
+
+
+def model_scorer(load: Callable[[], Callable[[list[str]], tuple[list[str], list[float]]]]):
+    """A column function scoring text with a user's own model.
+
+    ``load()`` builds the model once per Python worker; the model takes a
+    list of texts (LF already turned into spaces, nulls as empty strings) and
+    returns their top labels and probabilities.  Batches arrive through
+    Arrow, so the model sees many texts per call."""
+
+    @F.pandas_udf("struct<label:string,prob:double>")
+    def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        model = load()
+        for texts in batches:
+            labels, probs = model(texts.fillna("").str.replace("\n", " ", regex=False).tolist())
+            yield pd.DataFrame({"label": list(labels), "prob": [float(p) for p in probs]})
+
+    return predict
+
+
+def score_pairs_with(predict, pairs: DataFrame) -> DataFrame:
+    """``pairs`` plus ``label1``/``lang_identify_prob1`` and
+    ``label2``/``lang_identify_prob2`` from a ``model_scorer`` function; no
+    shuffle, the model runs where the pairs are."""
+    out = pairs.withColumns({"_p1": predict(F.col("text1")), "_p2": predict(F.col("text2"))})
+    return out.withColumns({
+        "label1": F.col("_p1.label"), "lang_identify_prob1": F.col("_p1.prob"),
+        "label2": F.col("_p2.label"), "lang_identify_prob2": F.col("_p2.prob"),
+    }).drop("_p1", "_p2")

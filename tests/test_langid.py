@@ -47,3 +47,22 @@ def test_source_sides_are_english(spark, data_dir, scorer):
     src = sides.filter((F.col("side") == 1) & (F.size(F.split(F.trim("text"), " +")) >= 3))
     share = src.filter(F.col("label") == "en").count() / src.count()
     assert share >= 0.95
+
+
+def test_own_model_through_the_gate(spark):
+    # A stand-in model made up for the test: English when "the" occurs.
+    def load():
+        def model(texts):
+            labels = ["en" if " the " in f" {t} " else "es" for t in texts]
+            return labels, [0.9 if lab == "en" else 0.8 for lab in labels]
+        return model
+
+    pairs = spark.createDataFrame(
+        [(0, "the cat", "el gato", "EN", "es"), (1, "el gato", "el perro", "en", "es"), (2, None, "x", "en", "es")],
+        "index long, text1 string, text2 string, expected_lang1 string, expected_lang2 string",
+    )
+    scored = langid.score_pairs_with(langid.model_scorer(load), pairs)
+    got = {r["index"]: r for r in langid.language_gate(scored, 0.75).collect()}
+    assert got[0]["language_passed"] and got[0]["lang_identify_prob1"] == 0.9
+    assert not got[1]["language_passed"] and got[1]["label1"] == "es"
+    assert got[2]["label1"] == "es"
