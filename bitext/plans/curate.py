@@ -150,10 +150,11 @@ def curate_corpus(spark: SparkSession, tables_dir: str, preset: str | Preset = "
     scorer = fitted_scorer(spark, tables_dir) if p.lang_threshold is not None else None
     judged = judge_pairs(read_usable_pairs(spark, tables_dir, max_pairs, strict), p, scorer)
     keep = [*p.columns] + (["dataset_id", "text1", "text2"] if p.export else [])
-    judged = judged.select(*dict.fromkeys(keep))
+    # Materialised before any filter on the verdict: a filter pushed below
+    # the gates would copy their expressions and evaluate them twice.
+    judged = cut_lineage(judged.select(*dict.fromkeys(keep)))
     if p.accepted_only and not include_rejected:
         judged = judged.filter(F.col("eval"))
-    judged = cut_lineage(judged)
     write_report(judged.select(*p.columns), f"{out}/report")
     if p.export:
         write_pairs_text(judged.filter(F.col("eval")), f"{out}/export")
