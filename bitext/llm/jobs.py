@@ -3,10 +3,11 @@ folder that holds the tables, and returns a DataFrame."""
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from bitext.llm import content_sort, quality_rules
+from bitext.llm import content_sort, mixing, packing, quality_rules
 from bitext.llm.tables import documents
 
 
@@ -21,3 +22,21 @@ def find_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the exact copy that stays in its place."""
     marked = content_sort.mark_copies(documents(spark, folder).select("doc_id", "text"))
     return marked.select("row.doc_id", "keep_id", "group_size", "kept", "text_sha256")
+
+
+#: Weights that sources take in turn.
+MIX_WEIGHTS = (5, 2, 1)
+
+
+def mix_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words a mix at target weights takes from every document."""
+    return mixing.mix_sizes(documents(spark, folder), MIX_WEIGHTS)
+
+
+def default_tokenizer() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
+def pack_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every piece of every document lies in the training sequences."""
+    return packing.pack_documents(documents(spark, folder), default_tokenizer())
