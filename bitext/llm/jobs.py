@@ -6,9 +6,10 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from bitext.llm import content_sort, mixing, packing, quality_rules
-from bitext.llm.tables import documents
+from bitext.llm import content_sort, language_centroids, licenses, mixing, packing, quality_rules, toxicity
+from bitext.llm.tables import documents, fold
 
 
 def judge_quality(spark: SparkSession, folder: str) -> DataFrame:
@@ -40,3 +41,24 @@ def default_tokenizer() -> str:
 def pack_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Where every piece of every document lies in the training sequences."""
     return packing.pack_documents(documents(spark, folder), default_tokenizer())
+
+
+def find_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence names and notices in every document."""
+    return licenses.scan_licenses(documents(spark, folder))
+
+
+def identify_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document, learned from those outside the held-out fold."""
+    docs = documents(spark, folder)
+    model = language_centroids.fit_centroids(docs.where(fold(F.col("doc_id")) != 0))
+    found = language_centroids.identify(docs, model)
+    return found.withColumn("held_out", fold(F.col("doc_id")) == 0)
+
+
+def score_toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, learned from labels outside the held-out fold."""
+    docs = documents(spark, folder)
+    labels = spark.read.parquet(f"{folder}/labels.parquet").where(fold(F.col("doc_id")) != 0)
+    scored = toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs, labels))
+    return scored.withColumn("held_out", fold(F.col("doc_id")) == 0)
