@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bitext.llm import content_sort, language_centroids, licenses, mixing, packing, quality_rules, toxicity
+from bitext.llm import content_sort, language_centroids, licenses, mixing, order_minhash, packing, quality_rules, toxicity
 from bitext.llm.tables import documents, fold
 
 
@@ -62,3 +62,8 @@ def score_toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
     labels = spark.read.parquet(f"{folder}/labels.parquet").where(fold(F.col("doc_id")) != 0)
     scored = toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs, labels))
     return scored.withColumn("held_out", fold(F.col("doc_id")) == 0)
+
+
+def find_near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Class of near copies of every document."""
+    return order_minhash.near_copies(documents(spark, folder)).select("doc_id", "class_id", "kept")
