@@ -8,8 +8,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bitext.llm import content_sort, language_centroids, licenses, mixing, order_minhash, packing, quality_rules, toxicity
+from bitext.llm import content_sort, language_centroids, licenses, line_alignment, mixing, order_minhash, packing, quality_rules, toxicity, warc_zip
 from bitext.llm.tables import documents, fold
+from bitext.session import new_run_dir
 
 
 def judge_quality(spark: SparkSession, folder: str) -> DataFrame:
@@ -67,3 +68,15 @@ def score_toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
 def find_near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Class of near copies of every document."""
     return order_minhash.near_copies(documents(spark, folder)).select("doc_id", "class_id", "kept")
+
+
+def drop_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the passages that an earlier one holds."""
+    left = line_alignment.drop_repeated_passages(documents(spark, folder).select("doc_id", "text"))
+    return left.select("row.doc_id", "text", "removed", F.size("removed").alias("n_removed"))
+
+
+def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive all pages as packages, and list the records as read back."""
+    pages = spark.read.parquet(f"{folder}/pages.parquet")
+    return warc_zip.read_packages(warc_zip.write_packages(pages, new_run_dir(spark, "archives")))
