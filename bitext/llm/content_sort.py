@@ -21,6 +21,7 @@ from bitext.llm.tables import SPACE, full_text
 
 MOST_HOT = 10_000
 SLICE_ROWS = 1_000
+LEAD = 32
 
 
 def normalised(text: Column) -> Column:
@@ -51,9 +52,12 @@ def mark_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", car
 
     rows = rows.join(F.broadcast(hot), "digest", "left").withColumn("slice", F.coalesce(slice_of(F.col("id")), F.lit(0)))
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    placed = rows.repartitionByRange(parts, "content", "slice")
+    # Splitters are sampled on the driver, so they hold the beginning of a text
+    # and its digest instead of all of it.
+    lead = rows.withColumn("lead", F.left("content", F.lit(LEAD)))
+    placed = lead.repartitionByRange(parts, "lead", "digest", "slice")
 
-    equal = Window.partitionBy("content", "slice")
+    equal = Window.partitionBy("lead", "digest", "content", "slice")
     first = equal.orderBy("length", F.col("id").asc_nulls_last())
     found = placed.select(
         "row", "digest", "copies", "best", "slice",
