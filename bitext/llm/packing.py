@@ -16,7 +16,7 @@ with the number of the task's partition, so a rerun task repeats them.
 from __future__ import annotations
 
 import json
-import re
+import os
 import zlib
 from collections.abc import Iterable, Iterator
 from pathlib import Path
@@ -27,7 +27,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 GROUP_TOKENS = 1 << 20
-CACHED_CHARACTERS = 1 << 22
+CACHED_CHARACTERS = 6_000_000
 BATCH = 128
 
 Piece = tuple[int, int, int, int, int]
@@ -38,11 +38,10 @@ class Encoder:
 
     Byte-level tokenizers never join characters across a single space, so
     their ids are looked up word by word, and each distinct word is encoded
-    once while it is remembered."""
-
-    _RUNS = re.compile(r" \s|\s ")
+    once while it is remembered.  Runs of white space are encoded in context."""
 
     def __init__(self, definition: str) -> None:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already keeps every core busy
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
@@ -50,23 +49,40 @@ class Encoder:
         spec = json.loads(definition)
         split = spec.get("pre_tokenizer") or {}
         self.by_word = (split.get("type"), split.get("add_prefix_space"), spec.get("normalizer")) == ("ByteLevel", False, None)
-        self.known: dict[str, bytes] = {}
+        self.between = self._ids(["\0"])[0]
+        self.known: dict[str, bytes | None] = {}
         self.characters = 0
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(x.ids, "<u4").tobytes() for x in found]
 
+    def _joined_ids(self, words: list[str]) -> list[bytes]:
+        """Ids of words that do not end with white space: encoded as one text with
+        a zero character between them, which is much faster than one by one."""
+        ids = self._ids(["\0".join(words)])[0]
+        cuts = 4 * np.flatnonzero(np.frombuffer(ids, "<u4") == np.frombuffer(self.between, "<u4")[0])
+        if len(cuts) != len(words) - 1:  # a word holds that character itself
+            return self._ids(words)
+        return [ids[a:b] for a, b in zip([0, *(cuts + 4).tolist()], [*cuts.tolist(), len(ids)])]
+
     def encode(self, texts: list[str]) -> list[np.ndarray]:
+        if not self.by_word:
+            return [np.frombuffer(x, "<u4") for x in self._ids(texts)]
         if self.characters > CACHED_CHARACTERS:
             self.known, self.characters = {}, 0
-        whole = [not self.by_word or bool(self._RUNS.search(t)) for t in texts]
-        words = [[] if w else t.split(" ") for t, w in zip(texts, whole)]
-        new = list({w for ws in words for w in ws[1:]}.difference(self.known))
-        self.known.update(zip(new, self._ids([" " + w for w in new])))
+        words = [t.split(" ") for t in texts]
+        heads = self._ids([ws.pop(0) for ws in words])
+        new = list(set().union(*words).difference(self.known))
+        plain = [w for w in new if w and not w[0].isspace() and not w[-1].isspace()]
+        self.known.update(dict.fromkeys(new))
+        self.known.update(zip(plain, self._joined_ids([" " + w for w in plain]) if plain else []))
         self.characters += sum(map(len, new))
-        apart = iter(self._ids([t if w else ws[0] for t, w, ws in zip(texts, whole, words)]))
-        return [np.frombuffer(next(apart) + b"".join(map(self.known.__getitem__, ws[1:])), "<u4") for ws in words]
+        found = []
+        for text, head, ws in zip(texts, heads, words):
+            ids = list(map(self.known.__getitem__, ws))
+            found.append(np.frombuffer(self._ids([text])[0] if None in ids else head + b"".join(ids), "<u4"))
+        return found
 
 
 def deal(lengths: list[int], capacity: int) -> Iterator[Piece]:
