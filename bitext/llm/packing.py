@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import zlib
 from collections.abc import Iterable, Iterator
 from pathlib import Path
@@ -30,6 +31,10 @@ GROUP_TOKENS = 1 << 20
 CACHED_CHARACTERS = 6_000_000
 BATCH = 128
 
+#: Where a byte-level tokenizer always parts what stands between two spaces:
+#: before the full stop or comma that ends a word, and before a line end.
+_APART = re.compile(r"(?<=[^\W\d_])(?=[.,](?:\n|$))|(?<=\S)(?=\n\S)")
+
 Piece = tuple[int, int, int, int, int]
 
 
@@ -51,6 +56,7 @@ class Encoder:
         self.by_word = (split.get("type"), split.get("add_prefix_space"), spec.get("normalizer")) == ("ByteLevel", False, None)
         self.between = self._ids(["\0"])[0]
         self.known: dict[str, bytes | None] = {}
+        self.pieces: dict[str, bytes] = {}
         self.characters = 0
 
     def _ids(self, texts: list[str]) -> list[bytes]:
@@ -70,13 +76,16 @@ class Encoder:
         if not self.by_word:
             return [np.frombuffer(x, "<u4") for x in self._ids(texts)]
         if self.characters > CACHED_CHARACTERS:
-            self.known, self.characters = {}, 0
+            self.known, self.pieces, self.characters = {}, {}, 0
         words = [t.split(" ") for t in texts]
         heads = self._ids([ws.pop(0) for ws in words])
         new = list(set().union(*words).difference(self.known))
         plain = [w for w in new if w and not w[0].isspace() and not w[-1].isspace()]
+        parts = [_APART.split(" " + w) for w in plain]
+        pieces = list(set().union(*parts).difference(self.pieces))
+        self.pieces.update(zip(pieces, self._joined_ids(pieces) if pieces else []))
         self.known.update(dict.fromkeys(new))
-        self.known.update(zip(plain, self._joined_ids([" " + w for w in plain]) if plain else []))
+        self.known.update((w, b"".join(map(self.pieces.__getitem__, ps))) for w, ps in zip(plain, parts))
         self.characters += sum(map(len, new))
         found = []
         for text, head, ws in zip(texts, heads, words):
