@@ -73,7 +73,7 @@ def plan_mix(sized: DataFrame, weights: Sequence[float], most_epochs: float = 3)
     rows = []
     for name, size, target in zip(names, sizes, water_fill(sizes, shares, sum(sizes), most_epochs)):
         whole, need = divmod(round(target), size) if size else (0, 0)
-        rows.append((name, size, target, whole, need))
+        rows.append((name, size, float(target), whole, need))
     kind = sized.schema["source"].dataType.simpleString()
     head = f"from_source {kind}, source_size long, target double, whole long, need long"
     plan = F.broadcast(spark.createDataFrame(rows, head))
