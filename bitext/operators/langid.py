@@ -2,9 +2,9 @@
 
 The model is fitted with Spark aggregations from any ``(text, lang)`` table and
 stored as rows ``(lang, feature, weight)``: one log-probability per label and
-n-gram of a bounded vocabulary, plus one prior row per label (feature
+n-gram of the training texts, plus one prior row per label (feature
 ``<prior>``).  Scoring explodes each text's n-grams, joins them to the model
-(broadcast after a size check: at most ``max_features`` rows), sums the
+(broadcast after a size check), sums the
 weights per text with partial aggregation, and turns the per-label scores into
 a top label and its softmax probability.  Texts are scored whole.
 
@@ -29,7 +29,6 @@ PRIOR_FEATURE = "<prior>"
 UNKNOWN = "und"
 # Held-out share of labelled samples: ids whose hash falls in bucket 0 of 5.
 HOLDOUT_BUCKETS = 5
-DEFAULT_MAX_FEATURES = 100_000
 DEFAULT_TEMPERATURE = 4.0
 # One match per code point: it captures the n code points ahead and consumes
 # one, so matches never start inside a surrogate pair.
@@ -62,10 +61,9 @@ def holdout(sample_id: Column | str) -> Column:
 
 
 def fit(samples: DataFrame, text_col: str = "text", lang_col: str = "lang",
-        max_features: int = DEFAULT_MAX_FEATURES, alpha: float = 1.0) -> DataFrame:
+        alpha: float = 1.0) -> DataFrame:
     """Fit the model table from labelled rows (null labels are skipped;
-    repeated texts count each time).  The vocabulary is the ``max_features``
-    most frequent n-grams, which bounds the model's size."""
+    repeated texts count each time).  Every n-gram of these rows is kept."""
     train = samples.filter(F.col(lang_col).isNotNull()).select(
         normalize_label(lang_col).alias("lang"), ngrams(text_col).alias("grams")
     )
@@ -74,8 +72,7 @@ def fit(samples: DataFrame, text_col: str = "text", lang_col: str = "lang",
     counts = train.select("lang", F.explode("grams").alias("feature")).groupBy("lang", "feature").agg(
         F.count(F.lit(1)).alias("c")
     )
-    vocab = counts.groupBy("feature").agg(F.sum("c").alias("total"))
-    vocab = vocab.orderBy(F.desc("total"), F.asc("feature")).limit(max_features).select("feature")
+    vocab = counts.select("feature").distinct()
     grid = vocab.select("feature", F.explode(F.array(*[F.lit(x) for x in labels])).alias("lang"))
     grid = grid.join(counts, ["lang", "feature"], "left").withColumn("c", F.coalesce("c", F.lit(0)))
     totals = grid.groupBy("lang").agg(F.sum("c").alias("mass"), F.count(F.lit(1)).alias("v"))
@@ -102,15 +99,14 @@ class Scorer:
     temperature: float = DEFAULT_TEMPERATURE
 
     @classmethod
-    def from_model(cls, model: DataFrame, temperature: float = DEFAULT_TEMPERATURE,
-                   max_features: int = DEFAULT_MAX_FEATURES) -> "Scorer":
+    def from_model(cls, model: DataFrame, temperature: float = DEFAULT_TEMPERATURE) -> "Scorer":
         prior_rows = model.filter(F.col("feature") == PRIOR_FEATURE).select("lang", "weight").collect()
         prior = {r["lang"]: r["weight"] for r in prior_rows}
         labels = sorted(prior)
         wide = model.filter(F.col("feature") != PRIOR_FEATURE).groupBy("feature").agg(
             F.array(*[F.max(F.when(F.col("lang") == lab, F.col("weight"))) for lab in labels]).alias("w")
         )
-        return cls(labels, [prior[x] for x in labels], broadcast_bounded(wide, max_features), temperature)
+        return cls(labels, [prior[x] for x in labels], broadcast_bounded(wide), temperature)
 
     def sums(self, grams: DataFrame, suffix: str = "", when: Column | None = None) -> list[Column]:
         """Per-label weight sums and the count of known n-grams, optionally

@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 
 from bitext.functions.text import dedup_key
 from bitext.operators.skew import salted_join
-from bitext.session import cut_lineage
+from bitext.session import broadcast_bounded, cut_lineage
 
 # Mersenne prime 2^31 - 1: hashes and coefficients are reduced modulo it so
 # that a * x + b fits in a signed 64-bit integer.
@@ -44,9 +44,6 @@ DEFAULT_SEED = 1
 # Words seen in at least this many distinct sets are ordered by frequency;
 # rarer words all sort before them, by hash.
 FREQUENT_WORD_SETS = 64
-# At most this many frequent words are looked up (the most frequent ones);
-# any global order keeps the join exact, so the bound costs no matches.
-MAX_FREQUENT_WORDS = 200_000
 # Guards ceil(t * n) against rounding up past an integer.
 _EPS = 1e-9
 
@@ -97,13 +94,11 @@ def prefix_length(n: Column, threshold: float) -> Column:
 def _global_order(sets: DataFrame, frequent: int) -> DataFrame:
     """``sets`` (one row per distinct ``ws``, with a unique ``sid``) plus
     ``ord``: its words in the global order, rarest first.  Only words held by
-    at least ``frequent`` sets are looked up (at most ``MAX_FREQUENT_WORDS``
-    of them, broadcast); all others sort first, by hash.  The exploded words
+    at least ``frequent`` sets are looked up; all others sort first, by hash.  The exploded words
     regroup on ``ws``, which the distinct sets are already partitioned on."""
     exploded = sets.select("ws", "sid", F.explode("ws").alias("w"))
     freq = exploded.groupBy("w").agg(F.count(F.lit(1)).alias("df")).filter(F.col("df") >= frequent)
-    freq = F.broadcast(freq.orderBy(F.desc("df"), F.asc("w")).limit(MAX_FREQUENT_WORDS))
-    ranked = exploded.join(freq, "w", "left").select(
+    ranked = exploded.join(broadcast_bounded(freq), "w", "left").select(
         "ws", "sid",
         F.struct(F.coalesce("df", F.lit(0)).alias("df"), F.xxhash64("w").alias("h"), "w").alias("k"),
     )
@@ -162,14 +157,14 @@ def similar_set_pairs(sets: DataFrame, threshold: float = DEFAULT_THRESHOLD,
     return out if id_col else out.drop("id_a", "id_b")
 
 
-def _mis_rounds(nodes: DataFrame, edges: DataFrame, max_rounds: int) -> DataFrame:
+def _mis_rounds(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Lexicographically first maximal independent set of a graph whose
     nodes are identified (and ordered) by ``id`` and whose ``edges`` run
     ``src < dst``.  Returns ``id, retained`` for every node with an edge."""
     undecided = nodes
     live = edges
     decided = []
-    for _ in range(max_rounds):
+    while True:
         winners = undecided.join(live.select(F.col("dst").alias("id")), "id", "left_anti")
         winners = cut_lineage(winners)
         losers = live.join(winners.select(F.col("id").alias("src")), "src", "left_semi").select(
@@ -187,12 +182,10 @@ def _mis_rounds(nodes: DataFrame, edges: DataFrame, max_rounds: int) -> DataFram
             return out
         live = live.join(gone.select(F.col("id").alias("src")), "src", "left_anti")
         live = cut_lineage(live.join(gone.select(F.col("id").alias("dst")), "dst", "left_anti"))
-    raise RuntimeError(f"near-duplicate gate did not settle within {max_rounds} rounds")
 
 
 def greedy_gate(items: DataFrame, order_cols: Sequence[str], ws_col: str = "ws",
-                threshold: float = DEFAULT_THRESHOLD, max_rounds: int = 500,
-                frequent: int = FREQUENT_WORD_SETS) -> DataFrame:
+                threshold: float = DEFAULT_THRESHOLD, frequent: int = FREQUENT_WORD_SETS) -> DataFrame:
     """``items`` plus ``passed`` and ``min_hash_similarity``.
 
     ``order_cols`` are unique and give the processing order.  An item fails
@@ -212,7 +205,7 @@ def greedy_gate(items: DataFrame, order_cols: Sequence[str], ws_col: str = "ws",
     )
     edges = cut_lineage(edges)
     linked = edges.select(F.col("src").alias("id")).unionByName(edges.select(F.col("dst").alias("id"))).distinct()
-    status = _mis_rounds(linked, edges.select("src", "dst"), max_rounds) if not edges.isEmpty() else None
+    status = _mis_rounds(linked, edges.select("src", "dst")) if not edges.isEmpty() else None
 
     # Per node: retained or not, and the retained neighbours that come first.
     if status is None:

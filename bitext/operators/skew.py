@@ -6,7 +6,7 @@ can hold a third of all rows, so such keys are split: each row of a hot key
 gets one of ``buckets`` salts derived from its own columns, and the single
 row of that key is copied once per salt.  Cold keys keep salt 0 and are not
 copied.  The hot keys come from the per-key table itself (which carries a
-row count), at most ``max_hot`` of them, broadcast.
+row count): at most one for every ``hot_rows`` rows.
 """
 
 from __future__ import annotations
@@ -16,10 +16,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bitext.session import broadcast_bounded
+
 # A key with at least this many rows is split over ``DEFAULT_BUCKETS`` tasks.
 DEFAULT_HOT_ROWS = 100_000
 DEFAULT_BUCKETS = 64
-DEFAULT_MAX_HOT = 10_000
 
 
 def salted_join(
@@ -31,15 +32,14 @@ def salted_join(
     how: str = "inner",
     hot_rows: int = DEFAULT_HOT_ROWS,
     buckets: int = DEFAULT_BUCKETS,
-    max_hot: int = DEFAULT_MAX_HOT,
 ) -> DataFrame:
     """Join ``big`` to ``per_key`` (one row per key, ``rows_col`` = rows of
     that key in ``big``) on ``keys``, splitting hot keys over ``buckets``
     tasks.  ``salt_from`` are columns of ``big`` that spread a key's rows.
     Returns the joined rows without the helper columns."""
     keys = list(keys)
-    # The limit bounds the broadcast; no separate counting job is needed.
-    hot = F.broadcast(per_key.filter(F.col(rows_col) >= hot_rows).select(*keys).limit(max_hot).withColumn("_hot", F.lit(True)))
+    hot = per_key.filter(F.col(rows_col) >= hot_rows).select(*keys).withColumn("_hot", F.lit(True))
+    hot = broadcast_bounded(hot)
     flagged = big.join(hot, keys, "left")
     salt = F.when(F.col("_hot"), F.pmod(F.xxhash64(*salt_from), F.lit(buckets))).otherwise(F.lit(0))
     flagged = flagged.withColumn("_salt", salt.cast("int")).drop("_hot")

@@ -30,9 +30,6 @@ from bitext.sources.export import write_pairs_text
 from bitext.sources.reports import read_report, write_report
 from bitext.sources.tables import Tables
 
-# First raw pairs of each corpus a run reads at most.
-DEFAULT_MAX_PAIRS = 25_000_000
-
 DEDUP_COLUMNS = (*AUDIT_COLUMNS, "min_hash_similarity1", "min_hash_similarity2")
 DEDUP_EXACT_COLUMNS = (
     "path", "src_file", "tgt_file", "index", "eval",
@@ -104,7 +101,7 @@ def preset_steps(preset: Preset, scorer: langid.Scorer | None) -> list[Step]:
     return steps
 
 
-def read_usable_pairs(spark: SparkSession, tables_dir: str, max_pairs: int | None = DEFAULT_MAX_PAIRS,
+def read_usable_pairs(spark: SparkSession, tables_dir: str, max_pairs: int | None = None,
                       strict: bool = False) -> DataFrame:
     """Raw pairs of the corpora whose files are present (status ``ok`` or
     ``unequal``; only ``ok`` when ``strict``), first ``max_pairs`` raw line
@@ -135,7 +132,7 @@ def judge_pairs(pairs: DataFrame, preset: Preset, scorer: langid.Scorer | None)
 
 
 def curate_corpus(spark: SparkSession, tables_dir: str, preset: str | Preset = "production",
-                  out_dir: str | None = None, max_pairs: int | None = DEFAULT_MAX_PAIRS,
+                  out_dir: str | None = None, max_pairs: int | None = None,
                   include_rejected: bool = False, strict: bool = False) -> DataFrame:
     """Run a curation preset end to end and return the written report.
 

@@ -12,4 +12,5 @@ q AS (
 SELECT substr(k, 1, ks - 1) AS dataset_id, CAST(substr(k, ks + 5) AS BIGINT) AS "index",
        substr(t, 1, ts - 1) AS text1, substr(t, ts + 5) AS text2
 FROM q
-WHERE ks > 0 AND ts > 0 AND regexp_full_match(substr(k, ks + 5), '[0-9]{1,18}')
+WHERE ks > 0 AND ts > 0 AND regexp_full_match(substr(k, ks + 5), '[0-9]+')
+  AND try_cast(substr(k, ks + 5) AS BIGINT) IS NOT NULL

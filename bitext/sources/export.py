@@ -64,11 +64,12 @@ def parse_export_lines(lines: DataFrame, line_col: str = "line") -> tuple[DataFr
         F.col("_has_meta")
         & (F.size("_k") == 2)
         & (F.size("_t") == 2)
-        & F.coalesce(index_text.rlike("^[0-9]{1,18}$"), F.lit(False))
+        & F.coalesce(index_text.rlike("^[0-9]+$"), F.lit(False))
+        & index_text.try_cast("long").isNotNull()
     )
     good = parsed.filter(ok).select(
         F.col("_k")[0].alias("dataset_id"),
-        index_text.cast("long").alias("index"),
+        index_text.try_cast("long").alias("index"),
         F.col("_t")[0].alias("text1"),
         F.col("_t")[1].alias("text2"),
         *rest,

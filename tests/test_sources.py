@@ -75,12 +75,14 @@ def test_parse_sets_aside_bad_lines(spark):
             ("f", 3, "d<SEP>x<METADATA>a<SEP>b"),
             ("f", 4, "d<SEP>4<METADATA>cut short"),
             ("f", 5, ""),
+            ("f", 6, "d<SEP>9223372036854775807<METADATA>a<SEP>b"),
+            ("f", 7, "d<SEP>9223372036854775808<METADATA>a<SEP>b"),
         ],
         "file_name string, line_no long, line string",
     )
     good, bad = parse_export_lines(lines)
-    assert [tuple(r[:4]) for r in good.collect()] == [("d", 1, "a", "b<SEP>c")]
-    assert sorted(r["line_no"] for r in bad.collect()) == [2, 3, 4]
+    assert [tuple(r[:4]) for r in good.collect()] == [("d", 1, "a", "b<SEP>c"), ("d", 2**63 - 1, "a", "b")]
+    assert sorted(r["line_no"] for r in bad.collect()) == [2, 3, 4, 7]
 
 
 def test_pairs_truncate_unequal_files(spark):
