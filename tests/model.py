@@ -1,71 +1,120 @@
-"""Plain-Python statements of the text rules, used as brute-force oracles.
+"""The text rules stated as plain walks over characters and words.
 
-Each function states one rule with Python's Unicode-aware ``re`` on a single
-string; tests compare the distributed implementation with these on every row
-of the test tables.
+Tests compare the column expressions with these on every row of the test
+tables.  No patterns are used, so a slip in a pattern cannot hide here too.
 """
 
 from __future__ import annotations
 
-import re
 import unicodedata
+from itertools import groupby
 
 
-def strip_text(s):
-    return None if s is None else s.strip()
+def in_word(char):
+    return char == "_" or unicodedata.category(char)[0] in "LN"
 
 
-def strip_tags(s):
-    return None if s is None else re.sub(r"<[^>]+>", "", s)
+def runs(items, key=None):
+    """Neighbours that agree in ``key``, as ``(key, list)``."""
+    return [(k, list(group)) for k, group in groupby(items, key)]
 
 
-def collapse_char_runs(s):
-    return None if s is None else re.sub(r"(.)\1{3,}", r"\1", s)
+def strip_text(text):
+    if text is None:
+        return None
+    solid = [i for i, char in enumerate(text) if not char.isspace()]
+    return text[solid[0]:solid[-1] + 1] if solid else ""
 
 
-def collapse_word_runs(s):
-    return None if s is None else re.sub(r"\b(\w+)( \1\b)+", r"\1", s)
+def strip_tags(text):
+    if text is None:
+        return None
+    out, at = [], 0
+    while at < len(text):
+        end = text.find(">", at) if text[at] == "<" else -1
+        if end > at + 1:
+            at = end + 1
+        else:
+            out.append(text[at])
+            at += 1
+    return "".join(out)
+
+
+def collapse_char_runs(text):
+    if text is None:
+        return None
+    return "".join(char if len(run) > 3 and char != "\n" else "".join(run) for char, run in runs(text))
 
 
-def capitalize_sentences(s):
-    return None if s is None else re.sub(r"(?<=[.!?])\s*(\w)", lambda m: m.group(1).upper(), s)
+def collapse_word_runs(text):
+    if text is None:
+        return None
+    out = []
+    for is_word, chars in runs(text, in_word):
+        part = "".join(chars)
+        if is_word and out[-1:] == [" "] and out[-2:-1] == [part]:
+            out.pop()
+        else:
+            out.append(part)
+    return "".join(out)
+
+
+def capitalize_sentences(text):
+    if text is None:
+        return None
+    out, gap, after_stop = [], "", False
+    for char in text:
+        if after_stop and char.isspace():
+            gap += char
+            continue
+        if after_stop and in_word(char):
+            out.append(char.upper())
+        else:
+            out.append(gap + char)
+        gap, after_stop = "", char in ".!?"
+    return "".join(out) + gap
+
+
+def clean(text, form="NFC"):
+    if text is None:
+        return None
+    for step in (strip_text, strip_tags, collapse_char_runs, collapse_word_runs, capitalize_sentences):
+        text = step(text)
+    return unicodedata.normalize(form, text)
 
 
-def clean(s, form="NFC"):
-    if s is None:
-        return None
-    s = capitalize_sentences(collapse_word_runs(collapse_char_runs(strip_tags(strip_text(s)))))
-    return unicodedata.normalize(form, s)
+def spaced_words(text):
+    """Runs of white space (True) and of word characters (False), everything
+    else left out before runs are formed."""
+    return runs((char for char in text if in_word(char) or char.isspace()), str.isspace)
 
 
-def dedup_key(s):
-    if s is None:
+def dedup_key(text):
+    if text is None:
         return None
-    s = s.strip().lower()
-    s = re.sub(r"[^\w\s]", "", s)
-    return re.sub(r"\s+", " ", s)
+    return "".join(" " if space else "".join(run) for space, run in spaced_words(strip_text(text).lower()))
 
 
-def word_count(s):
-    s = re.sub(r"[^\w\s]", "", s)
-    return len(s.split())
+def word_count(text):
+    return sum(not space for space, _ in spaced_words(text))
 
 
-def numbers(s):
-    return re.findall(r"\d+", s)
+def numbers(text):
+    return ["".join(run) for decimal, run in runs(text, str.isdecimal) if decimal]
 
 
-def length_ratio(a, b):
-    x, y = word_count(a), word_count(b)
-    return 0.0 if x == 0 or y == 0 else max(x, y) / min(x, y)
+def length_ratio(one, other):
+    few, many = sorted((word_count(one), word_count(other)))
+    return many / few if few else 0.0
 
 
-def number_similarity(a, b):
-    n1, n2 = numbers(a), numbers(b)
-    if not n1 or not n2:
+def number_similarity(one, other):
+    here, there = numbers(one), numbers(other)
+    if not (here and there):
         return 1.0
-    return len(set(n1) & set(n2)) / max(len(n1), len(n2))
+    shared = [n for i, n in enumerate(here) if n in there and n not in here[:i]]
+    return len(shared) / max(len(here), len(there))
 
 
-def word_set(s):
-    return frozenset(w for w in dedup_key(s).split(" ") if w)
+def word_set(text):
+    return frozenset("".join(run) for space, run in spaced_words(text.lower()) if not space)
