@@ -130,7 +130,8 @@ class Scorer:
         top = F.array_max(logits)
         pos = F.array_position(logits, top)
         label = F.element_at(F.array(*[F.lit(x) for x in self.labels]), pos.cast("int"))
-        prob = F.lit(1.0) / F.aggregate(logits, F.lit(0.0), lambda acc, s: acc + F.exp(s - top))
+        # Sums depend on row order in their last bits; equal texts must score alike.
+        prob = F.round(F.lit(1.0) / F.aggregate(logits, F.lit(0.0), lambda acc, s: acc + F.exp(s - top)), 12)
         known = F.coalesce(n, F.lit(0)) > 0
         return (
             F.when(known, label).otherwise(F.lit(UNKNOWN)),

@@ -28,6 +28,8 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -70,20 +72,25 @@ def minhash_coefficients(num_perm: int = DEFAULT_NUM_PERM, seed: int = DEFAULT_S
 def minhash_signature(ws: Column | str, num_perm: int = DEFAULT_NUM_PERM, seed: int = DEFAULT_SEED) -> Column:
     """Signature of a word set: for each (a, b), the minimum over its words
     of (a * h(w) + b) mod PRIME, with h a 64-bit hash reduced mod PRIME.
-    The empty set gives PRIME in every slot.  One pass over the words keeps
-    all ``num_perm`` running minima."""
+    The empty set gives PRIME in every slot.  Words are hashed by Spark; the
+    minima of a whole Arrow batch are taken slot by slot."""
     col = F.col(ws) if isinstance(ws, str) else ws
     coeffs = minhash_coefficients(num_perm, seed)
-    a = F.array(*[F.lit(x).cast("long") for x, _ in coeffs])
-    b = F.array(*[F.lit(y).cast("long") for _, y in coeffs])
-    hashes = F.transform(col, lambda w: F.pmod(F.xxhash64(w), F.lit(PRIME)))
-    start = F.array_repeat(F.lit(PRIME).cast("long"), num_perm)
 
-    def step(acc: Column, h: Column) -> Column:
-        mins = F.zip_with(a, b, lambda x, y: F.pmod(x * h + y, F.lit(PRIME)))
-        return F.zip_with(acc, mins, lambda m, v: F.least(m, v))
+    @F.arrow_udf("array<bigint>")
+    def minima(hashes: pa.Array) -> pa.Array:
+        sizes = pc.fill_null(pc.list_value_length(hashes), 0).to_numpy()
+        words = hashes.flatten().to_numpy(zero_copy_only=False)
+        slots = np.full((len(sizes), num_perm), PRIME, np.int64)
+        filled = sizes > 0
+        if filled.any():
+            starts = (np.cumsum(sizes) - sizes)[filled]
+            for k, (a, b) in enumerate(coeffs):
+                slots[filled, k] = np.minimum.reduceat((a * words + b) % PRIME, starts)
+        ends = pa.array(np.arange(len(sizes) + 1) * num_perm, pa.int32())
+        return pa.ListArray.from_arrays(ends, pa.array(slots.ravel()), mask=hashes.is_null())
 
-    return F.aggregate(hashes, start, step)
+    return minima(F.transform(col, lambda w: F.pmod(F.xxhash64(w), F.lit(PRIME))))
 
 
 def prefix_length(n: Column, threshold: float) -> Column:
@@ -220,7 +227,10 @@ def greedy_gate(items: DataFrame, order_cols: Sequence[str], ws_col: str = "ws",
         both = edges.select(F.col("dst").alias("id"), F.col("src").alias("nbr"), "jaccard").unionByName(
             edges.select(F.col("src").alias("id"), F.col("dst").alias("nbr"), "jaccard")
         )
-        nbrs = both.join(kept.select(F.col("id").alias("nbr")), "nbr", "left_semi").groupBy("id").agg(
+        # Of neighbours equally similar only the first matters, so a node keeps
+        # one per similarity, however many variants of a template there are.
+        nbrs = both.join(kept.select(F.col("id").alias("nbr")), "nbr", "left_semi")
+        nbrs = nbrs.groupBy("id", "jaccard").agg(F.min("nbr").alias("nbr")).groupBy("id").agg(
             F.collect_list(F.struct("nbr", "jaccard")).alias("_nbrs")
         )
     if nbrs is not None:

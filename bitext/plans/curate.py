@@ -12,13 +12,15 @@ run left behind instead of appending to it.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bitext.operators import langid, neardup
 from bitext.operators.clean import clean_pairs
+from bitext.operators.dedup import mark_exact_duplicates
 from bitext.operators.gates import joint_language_confidence, length_ratio_gate, number_agreement_gate
 from bitext.operators.pipeline import Step, audit_pairs, screen_pairs as screen_chain
 from bitext.operators.report import AUDIT_COLUMNS, FULL_COLUMNS, LEAN_COLUMNS
@@ -40,7 +42,9 @@ DEDUP_EXACT_COLUMNS = (
 @dataclass(frozen=True)
 class Preset:
     """Gate settings and report shape of a curation run.  A gate whose
-    setting is ``None`` is not run."""
+    setting is ``None`` is not run.  ``cleaning`` switches options of the
+    cleaners; ``reject_empty`` and ``multiset`` are those of the length and
+    number gates."""
 
     name: str
     lang_threshold: float | None
@@ -50,6 +54,9 @@ class Preset:
     columns: tuple[str, ...]
     accepted_only: bool
     export: bool
+    cleaning: Mapping[str, bool] = field(default_factory=dict)
+    reject_empty: bool = False
+    multiset: bool = False
 
 
 PRESETS = {
@@ -57,6 +64,8 @@ PRESETS = {
     "full_report": Preset("full_report", 0.3, 1.7, 0.75, None, FULL_COLUMNS, True, True),
     "audit": Preset("audit", 0.75, 2.0, 0.75, None, AUDIT_COLUMNS, False, False),
     "dedup": Preset("dedup", 0.75, 2.0, 0.75, 0.7, DEDUP_COLUMNS, False, False),
+    "strict": Preset("strict", 0.3, 1.7, 0.75, None, FULL_COLUMNS, False, True,
+                     {"protect_digits": True, "keep_space": True}, reject_empty=True, multiset=True),
     "dedup_exact": Preset("dedup_exact", None, 2.0, 0.75, 0.7, DEDUP_EXACT_COLUMNS, False, False),
 }
 
@@ -68,14 +77,27 @@ def language_step(scorer: langid.Scorer, threshold: float) -> Step:
     return Step("language", apply, metrics=("lang_identify_prob1", "lang_identify_prob2"))
 
 
-def length_step(limit: float) -> Step:
-    return Step("length", lambda df, v: length_ratio_gate(df, limit, verdict=v), metrics=("length_clash_diff_ratio",))
+def length_step(limit: float, reject_empty: bool = False) -> Step:
+    def apply(df: DataFrame, v: str) -> DataFrame:
+        return length_ratio_gate(df, limit, verdict=v, reject_empty=reject_empty)
+
+    return Step("length", apply, metrics=("length_clash_diff_ratio",))
 
 
-def number_step(threshold: float) -> Step:
-    return Step(
-        "numbers", lambda df, v: number_agreement_gate(df, threshold, verdict=v), metrics=("number_clash_similarity",)
-    )
+def number_step(threshold: float, multiset: bool = False) -> Step:
+    def apply(df: DataFrame, v: str) -> DataFrame:
+        return number_agreement_gate(df, threshold, verdict=v, multiset=multiset)
+
+    return Step("numbers", apply, metrics=("number_clash_similarity",))
+
+
+def exact_duplicate_step() -> Step:
+    """Passes the first pair, by key, of those with equal texts."""
+    def apply(df: DataFrame, v: str) -> DataFrame:
+        seen = mark_exact_duplicates(cut_lineage(df), ["text1", "text2"], ["dataset_id", "index"])
+        return seen.withColumn(v, ~F.col("exact_duplicate_seen"))
+
+    return Step("exact_duplicate", apply, cross_row=True, metrics=("exact_duplicate_seen",))
 
 
 def near_duplicate_step(threshold: float) -> Step:
@@ -94,10 +116,10 @@ def preset_steps(preset: Preset, scorer: langid.Scorer | None) -> list[Step]:
     steps = []
     if preset.lang_threshold is not None:
         steps.append(language_step(scorer, preset.lang_threshold))
-    steps.append(length_step(preset.length_limit))
+    steps.append(length_step(preset.length_limit, preset.reject_empty))
     if preset.near_duplicate is not None:
         steps.append(near_duplicate_step(preset.near_duplicate))
-    steps.append(number_step(preset.number_threshold))
+    steps.append(number_step(preset.number_threshold, preset.multiset))
     return steps
 
 
@@ -116,7 +138,7 @@ def judge_pairs(pairs: DataFrame, preset: Preset, scorer: langid.Scorer | None)
     """Clean raw pairs and run every gate of ``preset`` on every pair.
     Adds cleaned lengths, every metric, ``eval`` and the joint language
     probability when the language gate runs."""
-    cleaned = clean_pairs(pairs, with_lengths=True)
+    cleaned = clean_pairs(pairs, with_lengths=True, **preset.cleaning)
     steps = preset_steps(preset, scorer)
     if any(s.cross_row for s in steps):
         # A cross-row step reads the pairs in several stages: materialise the
@@ -131,6 +153,21 @@ def judge_pairs(pairs: DataFrame, preset: Preset, scorer: langid.Scorer | None)
     return judged
 
 
+def write_judged(judged: DataFrame, columns: Sequence[str], out: str, accepted_only: bool = False,
+                 export: bool = True) -> DataFrame:
+    """Write ``columns`` of judged pairs to ``out/report`` and the texts of the
+    accepted ones to ``out/export``, and return the written report."""
+    keep = [*columns, "eval"] + (["dataset_id", "index", "text1", "text2"] if export else [])
+    # Materialised before any filter on the verdict: a filter pushed below
+    # the gates would copy their expressions and evaluate them twice.
+    judged = cut_lineage(judged.select(*dict.fromkeys(keep)))
+    accepted = judged.filter(F.col("eval"))
+    write_report((accepted if accepted_only else judged).select(*columns), f"{out}/report")
+    if export:
+        write_pairs_text(accepted, f"{out}/export")
+    return read_report(judged.sparkSession, f"{out}/report")
+
+
 def curate_corpus(spark: SparkSession, tables_dir: str, preset: str | Preset = "production",
                   out_dir: str | None = None, max_pairs: int | None = None,
                   include_rejected: bool = False, strict: bool = False) -> DataFrame:
@@ -146,16 +183,7 @@ def curate_corpus(spark: SparkSession, tables_dir: str, preset: str | Preset = "
     out = out_dir or new_run_dir(spark, f"curate_{p.name}")
     scorer = fitted_scorer(spark, tables_dir) if p.lang_threshold is not None else None
     judged = judge_pairs(read_usable_pairs(spark, tables_dir, max_pairs, strict), p, scorer)
-    keep = [*p.columns] + (["dataset_id", "text1", "text2"] if p.export else [])
-    # Materialised before any filter on the verdict: a filter pushed below
-    # the gates would copy their expressions and evaluate them twice.
-    judged = cut_lineage(judged.select(*dict.fromkeys(keep)))
-    if p.accepted_only and not include_rejected:
-        judged = judged.filter(F.col("eval"))
-    write_report(judged.select(*p.columns), f"{out}/report")
-    if p.export:
-        write_pairs_text(judged.filter(F.col("eval")), f"{out}/export")
-    return read_report(spark, f"{out}/report")
+    return write_judged(judged, p.columns, out, p.accepted_only and not include_rejected, p.export)
 
 
 def curate_corpus_production(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -173,6 +201,12 @@ def curate_corpus_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return curate_corpus(spark, tables_dir, "audit")
 
 
+def curate_corpus_strict(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Production gates with every correction on: digit runs and sentence gaps
+    stay, pairs with a wordless side fail, repeated numbers count."""
+    return curate_corpus(spark, tables_dir, "strict")
+
+
 def curate_corpus_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Audit gates plus the shared near-duplicate index at 0.7."""
     return curate_corpus(spark, tables_dir, "dedup")

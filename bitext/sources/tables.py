@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 MANIFEST_COLUMNS = ("dataset_id", "path", "src_file", "tgt_file", "src_lang", "tgt_lang", "registered_at")
 LINE_COLUMNS = ("file_path", "line_no", "line")
+BLOCK_COLUMNS = ("file_path", "block_no", "text")
 REPORT_COLUMNS = (
     "dataset_id", "path", "src_file", "tgt_file", "index", "eval", "len_text1", "len_text2",
     "lang_identify_prob1", "lang_identify_prob2", "length_clash_diff_ratio", "number_clash_similarity",
@@ -35,6 +36,9 @@ class Tables:
     def lines(self) -> DataFrame:
         return self.table("corpus_lines", LINE_COLUMNS)
 
+    def line_files(self) -> DataFrame:
+        return self.table("line_files", BLOCK_COLUMNS)
+
     def prior_report(self) -> DataFrame:
         return self.table("prior_report", REPORT_COLUMNS)
 
