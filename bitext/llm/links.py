@@ -16,14 +16,15 @@ def stars(members: DataFrame) -> DataFrame:
 
 
 def led_pairs(members: DataFrame) -> DataFrame:
-    """``bucket, node, a, b``: every other member of a bucket paired with its
-    leader, ``a`` being the smaller of the two.  Leaders are drawn by hash, so
+    """``bucket, node, a, b, crowded``: every other member of a bucket paired with
+    its leader, ``a`` being the smaller of the two; ``crowded`` buckets hold more
+    than these two.  Leaders are drawn by hash, so
     texts that share several buckets meet under different leaders.
     Both sides are plain shuffles, which Spark splits where a bucket is large."""
     drawn = F.min(F.struct(F.xxhash64("bucket", "node"), F.col("node").alias("leader")))
     leaders = members.groupBy("bucket").agg(drawn.alias("drawn"), F.count("*").alias("n")).where("n > 1")
-    pairs = members.join(leaders.select("bucket", "drawn.leader"), "bucket").where("leader != node")
-    return pairs.select("bucket", "node", F.least("leader", "node").alias("a"), F.greatest("leader", "node").alias("b"))
+    pairs = members.join(leaders.select("bucket", "drawn.leader", (F.col("n") > 2).alias("crowded")), "bucket").where("leader != node")
+    return pairs.select("bucket", "node", F.least("leader", "node").alias("a"), F.greatest("leader", "node").alias("b"), "crowded")
 
 
 def connected(links: DataFrame) -> DataFrame:
