@@ -1,149 +1,194 @@
 """Removal of passages that an earlier document already holds.
 
-Documents overlap where they share a rare line: a line that, with those after it
-where it is short, has at least ``least_words`` words.  Every later document is
-compared with the first holder of each of its rare lines, so a passage in n
-documents costs n comparisons, and the first copy always stays.
-
-A pair is aligned line by line with patience diff: lines that stand once in
-either text and keep their order anchor the alignment, which then grows into equal
-neighbours and is repeated between the anchors.  Aligned blocks of at least
-``least_words`` words are deleted from the later document.
+A passage is a run of at least ``least_words`` words, wherever its lines break.
+Every run of that length that also stands in an earlier document is deleted, so
+longer passages go as a whole, however often or in whatever order a document
+repeats them.  The first copy always stays.
+
+To spare most texts the comparison of all their runs, each run is known by its
+rarest part: of the short word sequences in it, the one with the smallest hash.
+Equal runs have equal parts.  Neighbouring runs mostly share theirs and form a
+stretch.  Only stretches whose part stands more than once are compared, first as a
+whole; those that no earlier document holds are then compared run by run, unless all
+stretches with that part are equal.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_left
-from collections import Counter
+import re
 from collections.abc import Iterable, Iterator
 from hashlib import blake2b
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
-from bitext.llm.links import stars
 from bitext.llm.tables import full_text, saved
 
 LEAST_WORDS = 40
+BATCH = 256
+
+_WORD = re.compile(r"\S+")
+_ODD = np.uint64(0x9E3779B97F4A7C15)
+
+
+class Codes(dict):
+    """Hashes of words, remembered."""
+
+    def __missing__(self, word: str) -> int:
+        code = self[word] = int.from_bytes(blake2b(word.encode(), digest_size=8).digest(), "little")
+        return code
+
+    def of(self, text: str) -> np.ndarray:
+        if len(self) > 500_000:
+            self.clear()
+        words = _WORD.findall(text)
+        return np.fromiter(map(self.__getitem__, words), np.uint64, len(words))
+
+
+def run_hashes(codes: np.ndarray, width: int) -> np.ndarray:
+    """One hash for every run of ``width`` words, made from those of shorter runs."""
+
+    def joined(runs: np.ndarray, shift: int) -> np.ndarray:
+        x = (runs[:-shift] ^ (runs[:-shift] >> np.uint64(29))) * _ODD + runs[shift:]
+        return (x ^ (x >> np.uint64(32))) * _ODD
+
+    if len(codes) < width:
+        return codes[:0]
+    done = 1
+    while 2 * done <= width:
+        codes, done = joined(codes, done), 2 * done
+    return joined(codes, width - done) if done < width else codes
+
+
+def rare_parts(codes: np.ndarray, least_words: int) -> np.ndarray:
+    """For every run of ``least_words`` words the smallest hash of a part of it."""
+    if len(codes) < least_words:
+        return codes[:0]
+    size = max(least_words // 4, 1)
+    least, done, width = run_hashes(codes, size), 1, least_words - size + 1
+    while done < width:
+        step = min(done, width - done)
+        least, done = np.minimum(least[:-step], least[step:]), done + step
+    return least
+
+
+def stretches(codes: np.ndarray, least_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Neighbouring runs with one rarest part: that part, a hash of the runs, the
+    first one's place and their number."""
+    parts = rare_parts(codes, least_words)
+    if not len(parts):
+        return parts, parts, parts.view(np.int64), parts.view(np.int64)
+    starts = np.flatnonzero(np.concatenate([[True], parts[1:] != parts[:-1]]))
+    return parts[starts], np.add.reduceat(run_hashes(codes, least_words), starts), starts, np.diff(np.append(starts, len(parts)))
+
+
+def without_runs(text: str, runs: list[dict[str, int]], least_words: int) -> tuple[str, list[dict[str, int]]]:
+    """``text`` without ``runs`` (``count`` neighbours from word ``start`` on), and the deleted
+    spans.  Of the white space around a span, the side with more line breaks stays."""
+    words = [m.span() for m in _WORD.finditer(text)]
+    spans: list[list[int]] = []
+    for start, end in sorted((r["start"], r["start"] + r["count"] - 1 + least_words) for r in runs):
+        if spans and start <= spans[-1][1]:
+            spans[-1][1] = max(end, spans[-1][1])
+        else:
+            spans.append([start, end])
+    left, removed, at = [], [], 0
+    for first, end in spans:
+        begin, stop = words[first][0], words[end - 1][1]
+        before = words[first - 1][1] if first else 0
+        after = words[end][0] if end < len(words) else len(text)
+        if first and (end == len(words) or text.count("\n", before, begin) < text.count("\n", stop, after)):
+            begin = before
+        else:
+            stop = after
+        left.append(text[at:begin])
+        removed.append({"start": begin, "end": stop})
+        at = stop
+    return "".join([*left, text[at:]]), removed
+
+
+def _flat(nodes: pa.Array, rows: list[tuple[np.ndarray, ...]], names: list[str]) -> pa.RecordBatch:
+    """One row per array element, with the node that its arrays belong to."""
+    owner = np.repeat(np.arange(len(rows)), [len(r[0]) for r in rows])
+    columns = [pa.array(np.concatenate(c).view(np.int64)) for c in zip(*rows)]
+    return pa.RecordBatch.from_arrays([nodes.take(pa.array(owner)), *columns], ["node", *names])
+
+
+def _stretches(docs: DataFrame, least_words: int) -> DataFrame:
+    """``node, part, whole, start, count`` of the stretches of each document."""
+    names = ["part", "whole", "start", "count"]
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codes = Codes()
+        for batch in batches:
+            for begin in range(0, batch.num_rows, BATCH):
+                piece = batch.slice(begin, BATCH)
+                yield _flat(piece.column(0), [stretches(codes.of(t.as_py()), least_words) for t in piece.column(1)], names)
+
+    return docs.mapInArrow(run, StructType([docs.schema["node"], *[StructField(n, LongType()) for n in names]]))
 
 
-def rare_lines(lines: list[int], words: list[int], least_words: int) -> list[int]:
-    """For each line the hash of the shortest run from it on that has
-    ``least_words`` words; none where the text ends before."""
-    runs, end, held = [], 0, 0
-    for start in range(len(lines)):
-        while end < len(lines) and held < least_words:
-            held += words[end]
-            end += 1
-        if held < least_words:
-            break
-        runs.append(hash(tuple(lines[start:end])))
-        held -= words[start]
-    return runs
-
-
-def patience(a: list[int], b: list[int]) -> list[tuple[int, int]]:
-    """Places of equal lines of ``a`` and ``b``, aligned in order."""
-    matches = []
-    todo = [(0, len(a), 0, len(b))]
-    while todo:
-        a0, a1, b0, b1 = todo.pop()
-        while a0 < a1 and b0 < b1 and a[a0] == b[b0]:
-            matches.append((a0, b0))
-            a0, b0 = a0 + 1, b0 + 1
-        while a0 < a1 and b0 < b1 and a[a1 - 1] == b[b1 - 1]:
-            a1, b1 = a1 - 1, b1 - 1
-            matches.append((a1, b1))
-        once_a, once_b = Counter(a[a0:a1]), Counter(b[b0:b1])
-        place = {x: i for i, x in enumerate(a[a0:a1], a0) if once_a[x] == 1 == once_b[x]}
-        anchors = _rising([(place[x], j) for j, x in enumerate(b[b0:b1], b0) if x in place])
-        if anchors:
-            ends = [*anchors, (a1, b1)]
-            todo.append((a0, anchors[0][0], b0, anchors[0][1]))
-            todo.extend((i, i2, j, j2) for (i, j), (i2, j2) in zip(anchors, ends[1:]))
-    return sorted(matches)
-
-
-def _rising(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
-    """Longest run of pairs, given in order of the second place, whose first places rise."""
-    tops: list[int] = []
-    last: list[int] = []
-    before: list[int] = []
-    for k, (i, _) in enumerate(pairs):
-        at = bisect_left(tops, i)
-        tops[at:at + 1], last[at:at + 1] = [i], [k]
-        before.append(last[at - 1] if at else -1)
-    k, found = (last[-1] if last else -1), []
-    while k >= 0:
-        found.append(pairs[k])
-        k = before[k]
-    return found[::-1]
-
-
-def shared_blocks(earlier: list[int], later: list[int], words: list[int], least_words: int) -> list[int]:
-    """Places in ``later`` of lines in aligned blocks of ``least_words`` words or more."""
-    found: list[int] = []
-    block: list[int] = []
-    previous = (-2, -2)
-    for i, j in [*patience(earlier, later), (-9, -9)]:
-        if (i, j) != (previous[0] + 1, previous[1] + 1):
-            if sum(words[k] for k in block) >= least_words:
-                found += block
-            block = []
-        block.append(j)
-        previous = (i, j)
-    return found
-
-
-def _lines(docs: DataFrame, least_words: int) -> DataFrame:
-    """``node, lines, words, places, runs`` of the lines with a word."""
+def _runs(docs: DataFrame, least_words: int) -> DataFrame:
+    """``node, run, start`` of every run in the given ``stretches`` of each document."""
+    names = ["run", "start"]
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codes = Codes()
         for batch in batches:
-            rows = []
-            for text in batch.column(1):
-                lines = [(k, x.split()) for k, x in enumerate(text.as_py().split("\n"))]
-                lines = [(k, x) for k, x in lines if x]
-                hashes = [int.from_bytes(blake2b(" ".join(x).encode(), digest_size=8).digest(), "little", signed=True) for _, x in lines]
-                words = [len(x) for _, x in lines]
-                rows.append((hashes, words, [k for k, _ in lines], rare_lines(hashes, words, least_words)))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), *[pa.array(c, pa.list_(pa.int64())) for c in zip(*rows)]], ["node", "lines", "words", "places", "runs"])
+            for begin in range(0, batch.num_rows, BATCH):
+                piece, rows = batch.slice(begin, BATCH), []
+                for text, wanted in zip(piece.column(1), piece.column(2)):
+                    starts = np.concatenate([np.arange(x["start"], x["start"] + x["count"]) for x in wanted.as_py()])
+                    rows.append((run_hashes(codes.of(text.as_py()), least_words)[starts], starts))
+                yield _flat(piece.column(0), rows, names)
+
+    return docs.mapInArrow(run, StructType([docs.schema["node"], *[StructField(n, LongType()) for n in names]]))
+
 
-    kind = docs.schema["node"].dataType.simpleString()
-    return docs.mapInArrow(run, f"node {kind}, lines array<long>, words array<long>, places array<long>, runs array<long>")
+def _with_first(members: DataFrame, key: str) -> DataFrame:
+    """``members`` with the ``first`` node that holds their key.
+    Both sides are plain shuffles, which Spark splits where a key is frequent."""
+    return members.join(members.groupBy(key).agg(F.min("node").alias("first")), key)
 
 
 def drop_repeated_passages(
     docs: DataFrame, doc_id: str = "doc_id", text: str = "text", least_words: int = LEAST_WORDS
 ) -> DataFrame:
     """One row per document: ``row`` (the document without its text), ``text``
-    (what is left of it), ``removed`` (numbers of the deleted lines, from 0).
+    (what is left of it), ``removed`` (``start, end`` of the deleted spans, in
+    characters from 0).
 
     Earlier means a smaller id; of rows with one id, that of the smaller text hash.
-    Fully repeated rows are one document and lose the same lines.  Null texts
+    Fully repeated rows are one document and lose the same passages.  Null texts
     are returned as empty."""
     node = F.struct(F.col(doc_id).alias("id"), F.xxhash64(full_text(F.col(text))).alias("hash")).alias("node")
-    lines = saved(_lines(docs.select(node, full_text(F.col(text)).alias("text")), least_words), "lines").dropDuplicates(["node"])
-    members = lines.select("node", F.explode(F.array_distinct("runs")).alias("bucket"))
-    pairs = stars(members).select("first", "node").distinct()
-    pairs = pairs.join(lines.select("node", "lines", "words", "places"), "node")
-    pairs = pairs.join(lines.select(F.col("node").alias("first"), F.col("lines").alias("earlier")), "first")
-
-    def align(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            removed = [
-                [places[k] for k in shared_blocks(earlier, later, words, least_words)]
-                for earlier, later, words, places in zip(*[c.to_pylist() for c in batch.columns[1:]])]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(removed, pa.list_(pa.int64()))], ["node", "removed"])
-
-    kind = lines.schema["node"].dataType.simpleString()
-    removed = pairs.select("node", "earlier", "lines", "words", "places").mapInArrow(align, f"node {kind}, removed array<long>")
-    removed = removed.groupBy("node").agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("removed")))).alias("removed"))
+    texts = docs.select(node, full_text(F.col(text)).alias("text"))
+    found = saved(_stretches(texts, least_words), "stretches")
+    parts = found.groupBy("part").agg(F.count("*").alias("n"), (F.min("whole") < F.max("whole")).alias("differ")).where("n > 1")
+    shared = saved(found.join(parts.select("part", "differ"), "part").drop("part"), "shared-stretches")
+    shared = saved(_with_first(shared, "whole").select("node", "start", "count", "differ", (F.col("first") < F.col("node")).alias("repeated")), "shared-stretches")
+    place = F.struct("start", "count")
+    open_ones = shared.where("differ and not repeated").groupBy("node").agg(F.collect_list(place).alias("stretches"))
+    runs = saved(_runs(texts.join(open_ones, "node").select("node", "text", "stretches"), least_words), "runs")
+    repeated = _with_first(runs, "run").where("first < node").select("node", "start", F.lit(1).cast("long").alias("count"))
+    repeated = shared.where("repeated").select("node", "start", "count").union(repeated)
+    repeated = repeated.groupBy("node").agg(F.collect_list(place).alias("runs"))
 
     others = [F.col(f"`{c}`") for c in docs.columns if c != text]
     rows = docs.select(F.struct(*others).alias("row"), full_text(F.col(text)).alias("text"), node)
-    rows = rows.join(removed, "node", "left").withColumn("removed", F.coalesce("removed", F.array().cast("array<long>")))
-    left = F.filter(F.split("text", "\n"), lambda x, k: ~F.array_contains("removed", k.cast("long")))
-    return rows.select("row", F.when(F.size("removed") > 0, F.array_join(left, "\n")).otherwise(F.col("text")).alias("text"), "removed")
+    rows = rows.join(repeated, "node", "left").select("row", "text", "runs")
+    span = StructType([StructField("start", LongType()), StructField("end", LongType())])
+    spans = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
+
+    def delete(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            left = [without_runs(t.as_py(), r.as_py(), least_words) if r.is_valid else (t.as_py(), [])
+                    for t, r in zip(batch.column(1), batch.column(2))]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array([t for t, _ in left], pa.string()), pa.array([r for _, r in left], spans)],
+                ["row", "text", "removed"])
+
+    return rows.mapInArrow(delete, StructType([rows.schema["row"], StructField("text", StringType()), StructField("removed", ArrayType(span))]))
