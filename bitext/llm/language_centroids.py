@@ -7,8 +7,7 @@ shouting of one language need not share a centre.  A text gets the language
 of the centroid with the highest cosine; where even that is far away, the
 prediction is marked as rejected.
 
-The classifier is fitted on a bounded sample: about ``per_language`` texts of
-each of the ``MOST_LANGUAGES`` most frequent labels.
+The classifier is fitted on a sample: about ``per_language`` texts of every label.
 """
 
 from __future__ import annotations
@@ -27,7 +26,6 @@ from bitext.llm.tables import saved
 
 SLOT_BITS = 13
 SLOTS = 1 << SLOT_BITS
-MOST_LANGUAGES = 200
 CHUNK = 1 << 20
 BATCH = 256
 
@@ -88,7 +86,7 @@ def fit_centroids(
     Rows are drawn by a hash of their id, so reruns agree."""
     usable = labelled.where(F.col(lang).isNotNull() & F.col(text).rlike(r"\p{L}"))
     usable = usable.select(F.col(lang).alias("lang"), F.col(text).alias("text"), F.xxhash64(doc_id).alias("place"))
-    counts = usable.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MOST_LANGUAGES)
+    counts = usable.groupBy("lang").count()
     share = F.pmod("place", F.lit(1_000_000)) / 1_000_000
     drawn = usable.join(F.broadcast(counts), "lang").where(share * F.col("count") < per_language).select("lang", "text")
     drawn = saved(drawn, "language-sample")
