@@ -8,8 +8,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bitext.llm import content_sort, language_centroids, licenses, line_alignment, mixing, order_minhash, packing, quality_rules, toxicity, warc_zip
-from bitext.llm.tables import documents, fold
+from bitext.llm import content_sort, language_centroids, licenses, line_alignment, mixing, order_minhash, packing, quality_rules, sharding, toxicity, warc_zip
+from bitext.llm.tables import documents, fold, full_text
 from bitext.session import new_run_dir
 
 
@@ -80,3 +80,17 @@ def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Archive all pages as packages, and list the records as read back."""
     pages = spark.read.parquet(f"{folder}/pages.parquet")
     return warc_zip.read_packages(warc_zip.write_packages(pages, new_run_dir(spark, "archives")))
+
+
+#: Shards that documents are dealt to.
+SHARDS = 8
+
+
+def shard_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Shard and slot of every document, and its shard if there were one more."""
+    topology, text = sharding.even_topology(SHARDS), full_text(F.col("text"))
+    docs = documents(spark, folder).select(
+        "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"),
+        sharding.shard_of(F.col("doc_id"), sharding.with_new_region(topology)).alias("grown_shard"))
+    dealt = sharding.deal_documents(docs, topology)
+    return dealt.select("row.doc_id", "row.size", "row.text_crc32", F.lit("key").alias("law"), "shard", "slot", "row.grown_shard")
