@@ -17,15 +17,16 @@ Jaccard, |A∩B| / |A∪B|; two empty sets count as equal.
 * ``greedy_gate``: in a given order, reject an item whose word set reaches
   the threshold with an earlier *retained* item.  Items sharing a word set
   are one node (at most its first item survives), so the work is on distinct
-  sets.  The decision is the lexicographically first maximal independent
-  set of the similarity graph, found in rounds (Blelloch, Fineman and Shun,
-  SPAA 2012): a node with no undecided earlier neighbour is retained, its
-  undecided later neighbours are rejected, repeat.
+  sets.  The variants of a frequent template meet its first retained text only
+  (``thin_crowds``); the rest of the similarity graph is decided in blocks of
+  the order (``settle_in_order``).  The result is that of a sequential pass.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import count, groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -46,6 +47,12 @@ DEFAULT_SEED = 1
 # Words seen in at least this many distinct sets are ordered by frequency;
 # rarer words all sort before them, by hash.
 FREQUENT_WORD_SETS = 64
+# So many texts that share their least hashed word may be a template's variants.
+CROWD = 100
+# Turns at crowds that may settle little before pairs are looked for after all.
+IDLE_TURNS = 2
+# Similarity edges that one task settles in one walk.
+BLOCK_EDGES = 1_000_000
 # Guards ceil(t * n) against rounding up past an integer.
 _EPS = 1e-9
 
@@ -98,11 +105,13 @@ def prefix_length(n: Column, threshold: float) -> Column:
     return n - F.ceil(n * F.lit(float(threshold)) - F.lit(_EPS)) + F.lit(1)
 
 
-def _global_order(sets: DataFrame, frequent: int) -> DataFrame:
-    """``sets`` (one row per distinct ``ws``, with a unique ``sid``) plus
-    ``ord``: its words in the global order, rarest first.  Only words held by
+def order_words(sets: DataFrame, frequent: int = FREQUENT_WORD_SETS) -> DataFrame:
+    """``sets`` (one row per distinct non-empty ``ws``, with a unique ``sid``)
+    plus ``ord``: its words in the global order, rarest first.  Only words held by
     at least ``frequent`` sets are looked up; all others sort first, by hash.  The exploded words
-    regroup on ``ws``, which the distinct sets are already partitioned on."""
+    regroup on ``ws``, which the distinct sets are already partitioned on.
+
+    The result is materialised: every search below reads it more than once."""
     exploded = sets.select("ws", "sid", F.explode("ws").alias("w"))
     freq = exploded.groupBy("w").agg(F.count(F.lit(1)).alias("df")).filter(F.col("df") >= frequent)
     ranked = exploded.join(broadcast_bounded(freq), "w", "left").select(
@@ -110,17 +119,12 @@ def _global_order(sets: DataFrame, frequent: int) -> DataFrame:
         F.struct(F.coalesce("df", F.lit(0)).alias("df"), F.xxhash64("w").alias("h"), "w").alias("k"),
     )
     ordered = ranked.groupBy("ws").agg(F.first("sid").alias("sid"), F.array_sort(F.collect_list("k")).alias("ks"))
-    return ordered.select("ws", "sid", F.transform("ks", lambda k: k["w"]).alias("ord"))
-
+    return cut_lineage(ordered.select("ws", "sid", F.transform("ks", lambda k: k["w"]).alias("ord")))
 
-def similar_set_pairs(sets: DataFrame, threshold: float = DEFAULT_THRESHOLD,
-                      frequent: int = FREQUENT_WORD_SETS, id_col: str | None = None) -> DataFrame:
-    """All pairs of distinct non-empty word sets with Jaccard >= ``threshold``.
 
-    ``sets`` has an array column ``ws`` (sorted distinct words; repeats are
-    collapsed here).  Returns ``ws_a, ws_b, jaccard`` with ``ws_a < ws_b``.
-    With ``id_col``, ``sets`` must be distinct on ``ws`` with a unique id per
-    set; the ids come back as ``id_a`` and ``id_b`` (ordered by ``ws``).
+def _similar(a: DataFrame, b: DataFrame, threshold: float, within: bool) -> DataFrame:
+    """``sid_a, sid_b, jaccard`` of the pairs between two tables of
+    ``order_words``; ``within`` one table, every pair once.
 
     Candidates join on a shared prefix word under two filters evaluated in
     the join: sizes (``|a| >= t|b|``) and positions (the words after the
@@ -129,66 +133,130 @@ def similar_set_pairs(sets: DataFrame, threshold: float = DEFAULT_THRESHOLD,
     candidate join; survivors fetch their word arrays for the exact check."""
     if not 0.0 < threshold <= 1.0:
         raise ValueError("threshold must be in (0, 1]")
-    nonempty = sets.filter(F.size("ws") > 0)
-    if id_col:
-        keyed = nonempty.select("ws", F.col(id_col).alias("sid"))
-    else:
-        keyed = nonempty.select("ws").distinct().withColumn("sid", F.monotonically_increasing_id())
-    # Set ids must stay fixed between the candidate join and the lookups.
-    ordered = cut_lineage(_global_order(keyed, frequent))
-    n = F.size("ord")
-    toks = ordered.select("sid", n.alias("n"), F.posexplode(F.slice("ord", 1, prefix_length(n, threshold))).alias("pos", "tok"))
-    a = toks.select(*[F.col(c).alias(f"{c}_a") for c in ("sid", "n", "pos", "tok")])
-    b = toks.select(*[F.col(c).alias(f"{c}_b") for c in ("sid", "n", "pos", "tok")])
-    t = float(threshold)
-    smaller_first = (F.col("n_a") < F.col("n_b")) | ((F.col("n_a") == F.col("n_b")) & (F.col("sid_a") < F.col("sid_b")))
-    size_ok = F.col("n_a") >= F.ceil(F.col("n_b") * F.lit(t) - F.lit(_EPS))
-    need = F.ceil((F.col("n_a") + F.col("n_b")) * F.lit(t / (1.0 + t)) - F.lit(_EPS))
-    room = F.lit(1) + F.least(F.col("n_a") - F.col("pos_a") - 1, F.col("n_b") - F.col("pos_b") - 1)
-    cand = a.join(b, (F.col("tok_a") == F.col("tok_b")) & smaller_first & size_ok & (room >= need))
+    t, n = float(threshold), F.size("ord")
+    sides = {"a": a, "b": b}
+    toks = {
+        side: sets.select(F.col("sid").alias(f"sid_{side}"), n.alias(f"n_{side}"),
+                          F.posexplode(F.slice("ord", 1, prefix_length(n, t))).alias(f"pos_{side}", f"tok_{side}"))
+        for side, sets in sides.items()
+    }
+    n_a, n_b = F.col("n_a"), F.col("n_b")
+    size_ok = F.least(n_a, n_b) >= F.ceil(F.greatest(n_a, n_b) * F.lit(t) - F.lit(_EPS))
+    once = (n_a < n_b) | ((n_a == n_b) & (F.col("sid_a") < F.col("sid_b"))) if within else F.col("sid_a") != F.col("sid_b")
+    need = F.ceil((n_a + n_b) * F.lit(t / (1.0 + t)) - F.lit(_EPS))
+    room = F.lit(1) + F.least(n_a - F.col("pos_a") - 1, n_b - F.col("pos_b") - 1)
+    cand = toks["a"].join(toks["b"], (F.col("tok_a") == F.col("tok_b")) & once & size_ok & (room >= need))
     cand = cand.select("sid_a", "sid_b").distinct()
-    words = ordered.select("sid", "ws")
-    for side in ("a", "b"):
-        cand = cand.join(words.select(F.col("sid").alias(f"sid_{side}"), F.col("ws").alias(f"ws_{side}")), f"sid_{side}")
+    for side, sets in sides.items():
+        cand = cand.join(sets.select(F.col("sid").alias(f"sid_{side}"), F.col("ws").alias(f"ws_{side}")), f"sid_{side}")
     inter = F.size(F.array_intersect("ws_a", "ws_b"))
     jac = inter.cast("double") / (F.size("ws_a") + F.size("ws_b") - inter).cast("double")
-    scored = cand.select("ws_a", "ws_b", "sid_a", "sid_b", jac.alias("jaccard")).filter(F.col("jaccard") >= F.lit(t))
-    a_first = F.col("ws_a") < F.col("ws_b")
-    out = scored.select(
-        F.when(a_first, F.col("ws_a")).otherwise(F.col("ws_b")).alias("ws_a"),
-        F.when(a_first, F.col("ws_b")).otherwise(F.col("ws_a")).alias("ws_b"),
-        "jaccard",
-        F.when(a_first, F.col("sid_a")).otherwise(F.col("sid_b")).alias("id_a"),
-        F.when(a_first, F.col("sid_b")).otherwise(F.col("sid_a")).alias("id_b"),
-    )
-    return out if id_col else out.drop("id_a", "id_b")
-
-
-def _mis_rounds(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """Lexicographically first maximal independent set of a graph whose
-    nodes are identified (and ordered) by ``id`` and whose ``edges`` run
-    ``src < dst``.  Returns ``id, retained`` for every node with an edge."""
-    undecided = nodes
-    live = edges
-    decided = []
-    while True:
-        winners = undecided.join(live.select(F.col("dst").alias("id")), "id", "left_anti")
-        winners = cut_lineage(winners)
-        losers = live.join(winners.select(F.col("id").alias("src")), "src", "left_semi").select(
-            F.col("dst").alias("id")
-        ).distinct()
-        losers = cut_lineage(losers)
-        decided.append(winners.select("id", F.lit(True).alias("retained")))
-        decided.append(losers.select("id", F.lit(False).alias("retained")))
-        gone = winners.select("id").unionByName(losers.select("id"))
-        undecided = cut_lineage(undecided.join(gone, "id", "left_anti"))
-        if undecided.isEmpty():
-            out = decided[0]
-            for d in decided[1:]:
-                out = out.unionByName(d)
-            return out
-        live = live.join(gone.select(F.col("id").alias("src")), "src", "left_anti")
-        live = cut_lineage(live.join(gone.select(F.col("id").alias("dst")), "dst", "left_anti"))
+    return cand.select("sid_a", "sid_b", "ws_a", "ws_b", jac.alias("jaccard")).filter(F.col("jaccard") >= F.lit(t))
+
+
+def distinct_sets(sets: DataFrame) -> DataFrame:
+    """Distinct non-empty ``ws`` with a ``sid`` each, materialised, so that ids
+    stay fixed and texts are turned into word sets once."""
+    distinct = sets.filter(F.size("ws") > 0).select("ws").distinct()
+    return cut_lineage(distinct.withColumn("sid", F.monotonically_increasing_id()))
+
+
+def similar_set_pairs(sets: DataFrame, threshold: float = DEFAULT_THRESHOLD, frequent: int = FREQUENT_WORD_SETS) -> DataFrame:
+    """All pairs of distinct non-empty word sets with Jaccard >= ``threshold``.
+
+    ``sets`` has an array column ``ws`` (sorted distinct words; repeats are
+    collapsed here).  Returns ``ws_a, ws_b, jaccard`` with ``ws_a < ws_b``."""
+    ordered = order_words(distinct_sets(sets), frequent)
+    found = _similar(ordered, ordered, threshold, within=True)
+    return found.select(F.least("ws_a", "ws_b").alias("ws_a"), F.greatest("ws_a", "ws_b").alias("ws_b"), "jaccard")
+
+
+def similar_kept_sets(sets: DataFrame, kept: DataFrame, threshold: float = DEFAULT_THRESHOLD,
+                      frequent: int = FREQUENT_WORD_SETS) -> DataFrame:
+    """``ws, kept_ws, jaccard``: each non-empty word set of ``sets`` with every
+    different one of ``kept`` that it reaches ``threshold`` with.  Pairs within
+    either table are never formed, so many variants of one kept text cost one
+    pair each."""
+    new = sets.filter(F.size("ws") > 0).select("ws", F.lit(False).alias("old"))
+    both = new.unionByName(kept.filter(F.size("ws") > 0).select("ws", F.lit(True).alias("old")))
+    marked = both.groupBy("ws").agg(F.bool_or("old").alias("old"), F.bool_or(~F.col("old")).alias("new"))
+    marked = cut_lineage(marked.withColumn("sid", F.monotonically_increasing_id()))
+    ordered = order_words(marked.select("ws", "sid"), frequent).join(marked.drop("ws"), "sid")
+    found = _similar(ordered.filter("new"), ordered.filter("old"), threshold, within=False)
+    return found.select(F.col("ws_a").alias("ws"), F.col("ws_b").alias("kept_ws"), "jaccard")
+
+
+def least_hash(ws: str, seed: int) -> Column:
+    return F.array_min(F.transform(ws, lambda w: F.xxhash64(F.lit(seed), w)))
+
+
+def thin_crowds(ordered: DataFrame, threshold: float, crowd: int = CROWD) -> DataFrame | None:
+    """``sid`` of texts that the first text of a crowd rejects; None if there are
+    no crowds.  ``sid`` follows the processing order.
+
+    A template with many variants would make pairs of all of them.  Variants
+    mostly share their least hashed word, so they stand out as a crowd.  Its first
+    text is compared with all others; if nothing like it comes earlier it is
+    retained for certain, and all that resemble it are out before any pairs
+    among them are looked for.  Otherwise the first text like it takes its turn
+    next.  This goes on while it settles a good part of the crowds."""
+    left, lost, idle = ordered, None, 0
+    chased = ordered.select("sid").limit(0)
+    for turn in count():
+        # Texts of much the same length, so that the first one is like the others.
+        crowds = left.groupBy(least_hash("ws", turn).alias("least"), F.floor(4 * F.log2(F.size("ws"))).alias("length")).agg(
+            F.min("sid").alias("sid"), F.count(F.lit(1)).alias("n"))
+        crowds = cut_lineage(crowds.filter(F.col("n") >= crowd))
+        if crowds.isEmpty():
+            return lost
+        heads = cut_lineage(left.join(crowds.select("sid").unionByName(chased).distinct(), "sid", "left_semi"))
+        links = cut_lineage(_similar(heads, left, threshold, within=False).select("sid_a", "sid_b"))
+        members = crowds.agg(F.sum("n")).first()[0]
+        if links.count() < members / 10:  # texts that only share common words
+            return lost
+        unsure = links.filter("sid_b < sid_a").groupBy("sid_a").agg(F.min("sid_b").alias("sid"))
+        out = cut_lineage(links.filter("sid_b > sid_a").join(unsure, "sid_a", "left_anti").select(F.col("sid_b").alias("sid")).distinct())
+        lost = out if lost is None else lost.unionByName(out)
+        idle = 0 if out.count() >= members / 10 else idle + 1
+        if idle == IDLE_TURNS:
+            return lost
+        chased = unsure.select("sid")
+        sure = heads.select("sid").join(unsure.select(F.col("sid_a").alias("sid")), "sid", "left_anti")
+        left = left.join(out.unionByName(sure), "sid", "left_anti")
+
+
+def settle_in_order(edges: DataFrame, block: int = BLOCK_EDGES) -> DataFrame:
+    """``sid`` of every text that an earlier retained text rejects, given all
+    ``edges`` (``src < dst``) of the similarity graph.
+
+    Edges are dealt out by ``dst`` in blocks of the order.  One task walks a block
+    from its first text to its last: a text is out once an earlier neighbour is
+    retained, and retained once all of them are out.  Whatever depends on a text
+    of another block that is still open waits for the next round, so a chain
+    costs one round for each block that it crosses, not one for each link."""
+    def walk(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        settled: dict[int, bool] = {}
+        edges = (edge for batch in batches for edge in zip(*(c.to_pylist() for c in batch.columns)))
+        for dst, same in groupby(edges, itemgetter(1)):
+            earlier = {settled.get(src, None if open_ else True) for src, _, open_ in same}
+            if True in earlier:
+                settled[dst] = False
+            elif None not in earlier:
+                settled[dst] = True
+        yield pa.RecordBatch.from_arrays([pa.array(settled, pa.int64()), pa.array(settled.values(), pa.bool_())], ["sid", "retained"])
+
+    live = edges.select("src", "dst")
+    rejected = live.select(F.col("dst").alias("sid")).limit(0)
+    while n := live.count():
+        waiting = live.select(F.col("dst").alias("src")).distinct().withColumn("open", F.lit(True))
+        blocks = live.join(waiting, "src", "left").select("src", "dst", F.coalesce("open", F.lit(False)))
+        blocks = blocks.repartitionByRange(-(-n // block), "dst").sortWithinPartitions("dst")
+        settled = cut_lineage(blocks.mapInArrow(walk, "sid long, retained boolean"))
+        out = settled.filter("not retained").select("sid")
+        rejected = rejected.unionByName(out)
+        live = live.join(settled.select(F.col("sid").alias("dst")), "dst", "left_anti")
+        live = cut_lineage(live.join(out.select(F.col("sid").alias("src")), "src", "left_anti"))
+    return cut_lineage(rejected)
 
 
 def greedy_gate(items: DataFrame, order_cols: Sequence[str], ws_col: str = "ws",
@@ -200,54 +268,43 @@ def greedy_gate(items: DataFrame, order_cols: Sequence[str], ws_col: str = "ws",
     item (equal sets, empty ones included, have Jaccard 1).  Rejected items
     never reject later ones.  ``min_hash_similarity`` is the highest Jaccard
     to an earlier retained item, 0.0 for retained items."""
-    order = F.struct(*[F.col(c) for c in order_cols])
-    keyed = items.withColumn("_ord", order)
-    # One node per distinct word set, identified by its first item.
-    nodes = keyed.groupBy(ws_col).agg(F.min("_ord").alias("id"), F.count(F.lit(1)).alias("_rows"))
-    # Materialised once: the similarity join and the node states both read it.
+    keyed = items.withColumn("_ord", F.struct(*[F.col(c) for c in order_cols]))
+    # One node per distinct word set; its id follows the order of first items.
+    nodes = keyed.groupBy(F.col(ws_col).alias("ws")).agg(F.min("_ord").alias("_first"), F.count(F.lit(1)).alias("_rows"))
+    nodes = nodes.repartitionByRange("_first").sortWithinPartitions("_first").withColumn("sid", F.monotonically_increasing_id())
     nodes = cut_lineage(nodes)
-    pairs = similar_set_pairs(nodes.select(F.col(ws_col).alias("ws"), "id"), threshold, frequent, id_col="id")
-    edges = pairs.select(
-        F.least("id_a", "id_b").alias("src"), F.greatest("id_a", "id_b").alias("dst"), "jaccard"
-    )
-    edges = cut_lineage(edges)
-    linked = edges.select(F.col("src").alias("id")).unionByName(edges.select(F.col("dst").alias("id"))).distinct()
-    status = _mis_rounds(linked, edges.select("src", "dst")) if not edges.isEmpty() else None
-
-    # Per node: retained or not, and the retained neighbours that come first.
-    if status is None:
-        node_state = nodes.select(ws_col, "id", "_rows", F.lit(True).alias("retained"))
-        nbrs = None
-    else:
-        status = cut_lineage(status)
-        node_state = nodes.join(status, "id", "left").select(
-            ws_col, "id", "_rows", F.coalesce("retained", F.lit(True)).alias("retained")
-        )
-        kept = status.filter("retained").select("id")
-        both = edges.select(F.col("dst").alias("id"), F.col("src").alias("nbr"), "jaccard").unionByName(
-            edges.select(F.col("src").alias("id"), F.col("dst").alias("nbr"), "jaccard")
-        )
-        # Of neighbours equally similar only the first matters, so a node keeps
-        # one per similarity, however many variants of a template there are.
-        nbrs = both.join(kept.select(F.col("id").alias("nbr")), "nbr", "left_semi")
-        nbrs = nbrs.groupBy("id", "jaccard").agg(F.min("nbr").alias("nbr")).groupBy("id").agg(
-            F.collect_list(F.struct("nbr", "jaccard")).alias("_nbrs")
-        )
-    if nbrs is not None:
-        node_state = node_state.join(nbrs, "id", "left")
-    node_state = cut_lineage(node_state.withColumnRenamed("id", "_first"))
-
-    judged = salted_join(keyed, node_state, [ws_col], "_rows", [F.col("_ord")])
-    is_first = F.col("_ord") == F.col("_first")
-    passed = F.col("retained") & is_first
-    if nbrs is not None:
-        earlier = F.filter("_nbrs", lambda s: s["nbr"] < F.col("_ord"))
-        best = F.coalesce(F.array_max(F.transform(earlier, lambda s: s["jaccard"])), F.lit(0.0))
-    else:
-        best = F.lit(0.0)
-    sim = F.when(passed, F.lit(0.0)).when(F.col("retained"), F.lit(1.0)).otherwise(best)
+    ordered = order_words(nodes.filter(F.size("ws") > 0).select("ws", "sid"), frequent)
+    crowded = thin_crowds(ordered, threshold)
+    rest = ordered if crowded is None else ordered.join(crowded, "sid", "left_anti")
+    edges = _similar(rest, rest, threshold, within=True)
+    edges = cut_lineage(edges.select(F.least("sid_a", "sid_b").alias("src"), F.greatest("sid_a", "sid_b").alias("dst"), "jaccard"))
+    rejected = settle_in_order(edges)
+
+    # The retained neighbours of every rejected node.
+    both = edges.select(F.col("dst").alias("sid"), F.col("src").alias("nbr"), "jaccard").unionByName(
+        edges.select(F.col("src").alias("sid"), F.col("dst").alias("nbr"), "jaccard"))
+    links = both.join(rejected, "sid", "left_semi").join(rejected.select(F.col("sid").alias("nbr")), "nbr", "left_anti")
+    if crowded is not None:
+        kept = rest.join(rejected, "sid", "left_anti")
+        found = _similar(ordered.join(crowded, "sid", "left_semi"), kept, threshold, within=False)
+        links = links.unionByName(found.select(F.col("sid_a").alias("sid"), F.col("sid_b").alias("nbr"), "jaccard"))
+        rejected = rejected.unionByName(crowded)
+    # Of neighbours equally similar only the first matters, so a node keeps one
+    # per similarity.
+    nbrs = links.groupBy("sid", "jaccard").agg(F.min("nbr").alias("nbr")).join(
+        nodes.select(F.col("sid").alias("nbr"), F.col("_first").alias("first")), "nbr")
+    nbrs = nbrs.groupBy("sid").agg(F.collect_list(F.struct("first", "jaccard")).alias("_nbrs"))
+    state = nodes.join(rejected.withColumn("_out", F.lit(True)), "sid", "left").join(nbrs, "sid", "left")
+    state = cut_lineage(state.drop("sid").withColumnRenamed("ws", ws_col))
+
+    judged = salted_join(keyed, state, [ws_col], "_rows", [F.col("_ord")])
+    retained = F.col("_out").isNull()
+    passed = retained & (F.col("_ord") == F.col("_first"))
+    earlier = F.filter("_nbrs", lambda s: s["first"] < F.col("_ord"))
+    best = F.coalesce(F.array_max(F.transform(earlier, lambda s: s["jaccard"])), F.lit(0.0))
+    sim = F.when(passed, F.lit(0.0)).when(retained, F.lit(1.0)).otherwise(best)
     out = judged.withColumns({"passed": passed, "min_hash_similarity": sim})
-    return out.drop("_ord", "_first", "_rows", "retained", *(["_nbrs"] if nbrs is not None else []))
+    return out.drop("_ord", "_first", "_rows", "_out", "_nbrs")
 
 
 def pair_gate(pairs: DataFrame, threshold: float = DEFAULT_THRESHOLD, key: Sequence[str] = ("dataset_id", "index"),

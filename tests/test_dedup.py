@@ -3,6 +3,7 @@ greedy near-duplicate gate, against brute-force statements."""
 
 from __future__ import annotations
 
+import random
 from collections import defaultdict
 
 import duckdb
@@ -151,3 +152,62 @@ def test_hot_keys_split_gives_same_marks(spark):
     got = {r["i"]: r["i"] != r["first"] for r in joined.collect()}
     assert got == want and len(got) == 400
     assert want[1] is False and want[2] is True
+
+
+def test_more_hot_keys_than_fit_a_broadcast(spark, monkeypatch):
+    from bitext.operators import skew
+
+    monkeypatch.setattr(skew, "MOST_HOT", 3)
+    df = spark.createDataFrame([(i, f"t{i % 5}" if i % 2 else "hot") for i in range(200)], "i long, t string")
+    per_key = df.groupBy("t").agg(F.max("i").alias("last"), F.count(F.lit(1)).alias("n"))
+    joined = skew.salted_join(df, per_key, ["t"], "n", [F.col("i")], hot_rows=10, buckets=4).collect()
+    assert len(joined) == 200 and {r["last"] for r in joined if r["t"] == "hot"} == {198}
+
+
+def _sequential(sets, threshold=0.7):
+    """Verdict and similarity of each set in turn."""
+    kept, index, out = [], defaultdict(set), []
+    for ws in sets:
+        best = max((_jaccard(ws, kept[k]) for k in set().union(*(index[w] for w in ws))), default=0.0)
+        out.append((best < threshold, 0.0 if best < threshold else round(best, 9)))
+        if best < threshold:
+            for w in ws:
+                index[w].add(len(kept))
+            kept.append(ws)
+    return out
+
+
+def _judged(spark, sets):
+    df = spark.createDataFrame([(i, sorted(ws)) for i, ws in enumerate(sets)], "i long, ws array<string>")
+    return [(r["passed"], round(r["min_hash_similarity"], 9)) for r in neardup.greedy_gate(df, ["i"]).orderBy("i").collect()]
+
+
+def test_long_chain_settles_in_few_rounds(spark, monkeypatch):
+    # Each text shares ten of its twelve words with the next one.
+    sets = [frozenset(f"w{k}" for k in range(2 * i, 2 * i + 12)) for i in range(10_000)]
+    rounds, cut = [], neardup.cut_lineage
+    monkeypatch.setattr(neardup, "cut_lineage", lambda df: rounds.append(1) or cut(df))
+    edges = spark.range(9_999).select(F.col("id").alias("src"), (F.col("id") + 1).alias("dst"))
+    rejected = neardup.settle_in_order(edges, block=1_000)
+    assert {r[0] for r in rejected.collect()} == set(range(1, 10_000, 2))
+    assert len(rounds) <= 2 * 20
+    assert _judged(spark, sets) == _sequential(sets)
+
+
+def test_variants_of_a_template_do_not_meet_each_other(spark):
+    shared = [f"s{k}" for k in range(20)]
+    variants = [frozenset([*shared[:10 + i % 11], f"a{i % 300}", f"b{i}"]) for i in range(20_000)]
+    early = frozenset([*shared[:8], "x", "y"])
+    sets = [early, *variants[:50], frozenset(["own", "words"]), *variants[50:]]
+    ids = neardup.distinct_sets(spark.createDataFrame([(sorted(ws),) for ws in variants], "ws array<string>"))
+    ordered = neardup.order_words(ids)
+    left = ordered.join(neardup.thin_crowds(ordered, 0.7), "sid", "left_anti")
+    assert neardup._similar(left, left, 0.7, within=True).count() < 2_000
+    assert _judged(spark, sets) == _sequential(sets)
+
+
+def test_random_sets_equal_the_sequential_pass(spark):
+    rng = random.Random(6)
+    base = [rng.sample(range(60), 9) for _ in range(12)]
+    sets = [frozenset(map(str, rng.sample(b, 8) + rng.sample(range(60), rng.randrange(3)))) for b in rng.choices(base, k=1500)]
+    assert _judged(spark, sets) == _sequential(sets)
