@@ -3,10 +3,9 @@
 The model is fitted with Spark aggregations from any ``(text, lang)`` table and
 stored as rows ``(lang, feature, weight)``: one log-probability per label and
 n-gram of the training texts, plus one prior row per label (feature
-``<prior>``).  Scoring explodes each text's n-grams, joins them to the model
-(broadcast after a size check), sums the
-weights per text with partial aggregation, and turns the per-label scores into
-a top label and its softmax probability.  Texts are scored whole.
+``<prior>``).  Scoring looks each text's n-grams up in a matrix of fixed size,
+sums their weights and turns the per-label scores into a top label and its
+softmax probability.  Texts are scored whole, where they are.
 
 ``model_scorer`` plugs in a user's own model instead (loaded once per Python
 worker, fed Arrow batches); ``language_gate`` works with either.
@@ -17,12 +16,12 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
+import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bitext.functions.patterns import SPACE
-from bitext.session import broadcast_bounded
 
 NGRAM_SIZES = (1, 2, 3)
 PRIOR_FEATURE = "<prior>"
@@ -30,11 +29,20 @@ UNKNOWN = "und"
 # Held-out share of labelled samples: ids whose hash falls in bucket 0 of 5.
 HOLDOUT_BUCKETS = 5
 DEFAULT_TEMPERATURE = 4.0
+# Rows of the weight matrix, and code points that are scored at a time.
+BUCKETS = 1 << 18
+WINDOW = 1 << 16
 # One match per code point: it captures the n code points ahead and consumes
 # one, so matches never start inside a surrogate pair.
 GRAM_PATTERN = r"(?s)(?=(.{{{n}}}))."
 
 
+def folded(text: Column | str) -> Column:
+    """The text as n-grams see it."""
+    col = F.col(text) if isinstance(text, str) else text
+    return F.concat(F.lit(" "), F.lower(F.regexp_replace(col, f"{SPACE}+", " ")), F.lit(" "))
+
+
 def ngrams(text: Column | str, sizes: Sequence[int] = NGRAM_SIZES) -> Column:
     """Character n-grams of the lower-cased text with white-space runs folded
     to one space (LF counts as a space) and one space of padding at each end.
@@ -43,8 +51,7 @@ def ngrams(text: Column | str, sizes: Sequence[int] = NGRAM_SIZES) -> Column:
     Each size is one regular-expression pass that captures, at every code
     point, the ``n`` code points ahead of it, so the cost is linear in the
     text length."""
-    col = F.col(text) if isinstance(text, str) else text
-    t = F.concat(F.lit(" "), F.lower(F.regexp_replace(col, f"{SPACE}+", " ")), F.lit(" "))
+    t = folded(text)
     parts = [F.regexp_extract_all(t, F.lit(GRAM_PATTERN.format(n=n)), 1) for n in sizes]
     return F.filter(F.concat(*parts), lambda g: F.trim(g, F.lit(" ")) != "")
 
@@ -88,106 +95,115 @@ def fit(samples: DataFrame, text_col: str = "text", lang_col: str = "lang",
     return weights.unionByName(priors)
 
 
+def bucket_of(codes: np.ndarray, size: int) -> np.ndarray:
+    """Bucket of the n-gram that starts at each place, by its code points."""
+    mixed = np.full(len(codes) - size + 1, size, np.uint64)
+    for k in range(size):
+        mixed = (mixed ^ codes[k:len(codes) - size + 1 + k]) * np.uint64(0x9E3779B97F4A7C15)
+        mixed ^= mixed >> np.uint64(32)
+    return (mixed >> np.uint64(7)).astype(np.int64) & (BUCKETS - 1)
+
+
+def _codes(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64)
+
+
+def _sums(texts: list[str], weights: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Per text: the summed weights of its known n-grams, a column per label, and
+    their number.  Works through the texts in windows of fixed size, so a very
+    long text needs no more memory than a short one."""
+    codes = _codes("".join(texts))
+    ends = np.cumsum([len(t) for t in texts])
+    sums, counts = np.zeros((len(texts), weights.shape[1])), np.zeros(len(texts), np.int64)
+    for start in range(0, len(codes), WINDOW):
+        part = codes[start:start + WINDOW + max(NGRAM_SIZES) - 1]
+        for size in NGRAM_SIZES:
+            if len(part) < size:
+                continue
+            bucket = bucket_of(part, size)[:WINDOW]
+            at = start + np.arange(len(bucket))
+            owner = np.searchsorted(ends, at, side="right")
+            filled = np.zeros(len(bucket), bool)
+            for k in range(size):
+                filled |= part[k:k + len(bucket)] != 32
+            use = known[bucket] & filled & (at + size <= ends[owner])
+            bucket, owner = bucket[use], owner[use]
+            if len(owner):
+                firsts = np.flatnonzero(np.r_[True, owner[1:] != owner[:-1]])
+                sums[owner[firsts]] += np.add.reduceat(weights[bucket], firsts, axis=0)
+                counts[owner[firsts]] += np.diff(np.r_[firsts, len(owner)])
+    return sums, counts
+
+
 @dataclass
 class Scorer:
-    """A fitted model prepared for scoring: label order, priors and the wide
-    per-feature weight table."""
+    """A fitted model prepared for scoring: label order, priors and a matrix with
+    a row of weights, one for each label, for every bucket of n-grams.
+
+    N-grams are hashed into ``BUCKETS`` buckets, whose size does not depend on the
+    model: an n-gram's probabilities add up with those of others in its bucket.
+    So the matrix is sent to every task whatever the vocabulary, and texts are
+    scored where they are, in Arrow batches, without an exchange."""
 
     labels: list[str]
-    priors: list[float]
-    table: DataFrame
-    temperature: float = DEFAULT_TEMPERATURE
+    predict: Callable[[Column], Column]
 
     @classmethod
     def from_model(cls, model: DataFrame, temperature: float = DEFAULT_TEMPERATURE) -> "Scorer":
         prior_rows = model.filter(F.col("feature") == PRIOR_FEATURE).select("lang", "weight").collect()
         prior = {r["lang"]: r["weight"] for r in prior_rows}
         labels = sorted(prior)
-        wide = model.filter(F.col("feature") != PRIOR_FEATURE).groupBy("feature").agg(
-            F.array(*[F.max(F.when(F.col("lang") == lab, F.col("weight"))) for lab in labels]).alias("w")
-        )
-        return cls(labels, [prior[x] for x in labels], broadcast_bounded(wide), temperature)
-
-    def sums(self, grams: DataFrame, suffix: str = "", when: Column | None = None) -> list[Column]:
-        """Per-label weight sums and the count of known n-grams, optionally
-        restricted to rows where ``when`` holds (one aggregation can score
-        both sides)."""
-        def pick(c: Column) -> Column:
-            return c if when is None else F.when(when, c)
-
-        out = [F.sum(pick(F.col("w")[i])).alias(f"_s{suffix}_{i}") for i in range(len(self.labels))]
-        return out + [F.count(pick(F.col("w"))).alias(f"_n{suffix}")]
-
-    def decide(self, suffix: str = "") -> tuple[Column, Column]:
-        """(label, probability) from the sums named by ``suffix``."""
-        n = F.col(f"_n{suffix}")
-        logits = F.array(
-            *[
-                F.lit(self.temperature) * (F.col(f"_s{suffix}_{i}") + F.lit(p)) / n
-                for i, p in enumerate(self.priors)
-            ]
-        )
-        top = F.array_max(logits)
-        pos = F.array_position(logits, top)
-        label = F.element_at(F.array(*[F.lit(x) for x in self.labels]), pos.cast("int"))
-        # Sums depend on row order in their last bits; equal texts must score alike.
-        prob = F.round(F.lit(1.0) / F.aggregate(logits, F.lit(0.0), lambda acc, s: acc + F.exp(s - top)), 12)
-        known = F.coalesce(n, F.lit(0)) > 0
-        return (
-            F.when(known, label).otherwise(F.lit(UNKNOWN)),
-            F.when(known, prob).otherwise(F.lit(0.0)),
-        )
 
-    def grams(self, df: DataFrame, keys: Sequence[str], text_col: str, extra: Sequence[str] = ()) -> DataFrame:
-        exploded = df.select(*keys, *extra, F.explode(ngrams(text_col)).alias("feature"))
-        return exploded.join(self.table, "feature")
+        @F.pandas_udf("int")
+        def bucket(features: pd.Series) -> pd.Series:
+            return features.map(lambda f: int(bucket_of(_codes(f), len(f))[0]))
+
+        features = model.filter(F.col("feature") != PRIOR_FEATURE)
+        wide = features.groupBy("feature").agg(*[
+            F.max(F.when(F.col("lang") == lab, F.exp("weight"))).alias(f"w{i}") for i, lab in enumerate(labels)])
+        # At most one row per bucket comes back, whatever the size of the model.
+        hashed = wide.groupBy(bucket("feature").alias("bucket")).agg(*[
+            F.log(F.sum(f"w{i}")).alias(f"w{i}") for i in range(len(labels))]).toArrow()
+        weights, known = np.zeros((BUCKETS, len(labels))), np.zeros(BUCKETS, bool)
+        rows = hashed["bucket"].to_numpy()
+        known[rows] = True
+        for i in range(len(labels)):
+            weights[rows, i] = hashed[f"w{i}"].to_numpy()
+        return cls(labels, _matrix_scorer(model.sparkSession, labels, np.array([prior[x] for x in labels]), weights, known, temperature))
+
+
+def _matrix_scorer(spark: SparkSession, labels: list[str], priors: np.ndarray, weights: np.ndarray, known: np.ndarray,
+                   temperature: float) -> Callable[[Column], Column]:
+    shared = spark.sparkContext.broadcast((weights, known))
+    names = np.array([*labels, UNKNOWN], object)
+
+    @F.pandas_udf("struct<label:string,prob:double>")
+    def predict(texts: pd.Series) -> pd.DataFrame:
+        sums, counts = _sums(texts.fillna("").tolist(), *shared.value)
+        scored = counts > 0
+        if not (len(labels) and scored.any()):
+            return pd.DataFrame({"label": [UNKNOWN] * len(texts), "prob": [0.0] * len(texts)})
+        logits = temperature * (sums + priors) / np.maximum(counts, 1)[:, None]
+        # Sums depend on where windows begin in their last bits; equal texts must score alike.
+        logits = logits.round(9)
+        prob = 1.0 / np.exp(logits - logits.max(axis=1, keepdims=True)).sum(axis=1)
+        return pd.DataFrame({"label": names[np.where(scored, logits.argmax(axis=1), len(labels))], "prob": np.where(scored, prob.round(9), 0.0)})
+
+    return lambda text: predict(folded(text))
 
 
 def score_texts(scorer: Scorer, df: DataFrame, keys: Sequence[str], text_col: str = "text",
                 carry: Sequence[str] = ()) -> DataFrame:
     """``keys``, ``carry`` and the top ``label`` and ``prob`` of ``text_col``
-    for each row of ``df``; ``keys`` must be unique.  Texts without a known
-    n-gram get ``und`` and 0.0.
-
-    One pass: n-grams are exploded (a text without any keeps one empty row),
-    looked up in the broadcast model and summed per key with map-side
-    partial aggregation, so the rows are never joined back."""
-    exploded = df.select(*keys, *carry, F.explode_outer(ngrams(text_col)).alias("feature"))
-    grams = exploded.join(scorer.table, "feature", "left")
-    sums = grams.groupBy(*keys, *carry).agg(*scorer.sums(grams))
-    label, prob = scorer.decide()
-    return sums.select(*keys, *carry, label.alias("label"), prob.alias("prob"))
+    for each row of ``df``.  Texts without a known n-gram get ``und`` and 0.0."""
+    scored = df.select(*keys, *carry, scorer.predict(F.col(text_col)).alias("_p"))
+    return scored.select(*keys, *carry, "_p.label", "_p.prob")
 
 
-def score_pairs(scorer: Scorer, pairs: DataFrame, keys: Sequence[str] = ("dataset_id", "index")) -> DataFrame:
+def score_pairs(scorer: Scorer, pairs: DataFrame) -> DataFrame:
     """``pairs`` plus ``label1``/``lang_identify_prob1`` for ``text1`` and
-    ``label2``/``lang_identify_prob2`` for ``text2``.
-
-    Both sides are scored in one aggregation keyed like the pair table, so
-    when the pairs are already partitioned on ``keys`` neither the
-    aggregation nor the join back shuffles."""
-    sides = pairs.select(
-        *keys,
-        F.explode(F.array(F.struct(F.lit(1).alias("side"), F.col("text1").alias("t")),
-                          F.struct(F.lit(2).alias("side"), F.col("text2").alias("t")))).alias("s"),
-    ).select(*keys, "s.side", "s.t")
-    grams = scorer.grams(sides, keys, "t", extra=("side",))
-    aggs = scorer.sums(grams, "1", F.col("side") == 1) + scorer.sums(grams, "2", F.col("side") == 2)
-    sums = grams.groupBy(*keys).agg(*aggs)
-    l1, p1 = scorer.decide("1")
-    l2, p2 = scorer.decide("2")
-    scores = sums.select(
-        *keys, l1.alias("label1"), p1.alias("lang_identify_prob1"), l2.alias("label2"), p2.alias("lang_identify_prob2")
-    )
-    out = pairs.join(scores, list(keys), "left")
-    return out.withColumns(
-        {
-            "label1": F.coalesce("label1", F.lit(UNKNOWN)),
-            "label2": F.coalesce("label2", F.lit(UNKNOWN)),
-            "lang_identify_prob1": F.coalesce("lang_identify_prob1", F.lit(0.0)),
-            "lang_identify_prob2": F.coalesce("lang_identify_prob2", F.lit(0.0)),
-        }
-    )
+    ``label2``/``lang_identify_prob2`` for ``text2``."""
+    return score_pairs_with(scorer.predict, pairs)
 
 
 def language_gate(scored: DataFrame, threshold: float, verdict: str = "language_passed") -> DataFrame:
