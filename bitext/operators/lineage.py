@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from bitext.session import broadcast_bounded
 
+# Up to so many wanted lines are named in a filter that reaches the scan.
+FILTERED_LINES = 1_000
 ROW_KEY = ("dataset_id", "path", "src_file", "tgt_file", "index")
 
 
@@ -16,9 +18,11 @@ def attach_source_text(rows: DataFrame, lines: DataFrame) -> DataFrame:
     unstripped, or null when absent.  ``rows`` needs the lineage columns
     ``dataset_id, path, src_file, tgt_file, index``.
 
-    The lines table is scanned once for both sides.  A small row set is
+    The lines table is scanned once for both sides.  Of a table stored in file
+    order, a few rows need only the row groups that hold their lines: their files
+    and line numbers are a filter on the scan.  A larger row set is
     broadcast after a size check so the scan is filtered without a shuffle;
-    a large one is joined with a shuffle."""
+    a very large one is joined with a shuffle."""
     wanted = rows.select(*ROW_KEY).distinct()
     sides = wanted.select(
         *ROW_KEY,
@@ -29,6 +33,9 @@ def attach_source_text(rows: DataFrame, lines: DataFrame) -> DataFrame:
             )
         ).alias("s"),
     ).select(*ROW_KEY, "s.side", "s.file_path")
+    few = sides.select("file_path", "index").distinct().limit(FILTERED_LINES + 1).collect()
+    if len(few) <= FILTERED_LINES:
+        lines = lines.filter(F.col("file_path").isin({r[0] for r in few}) & F.col("line_no").isin({r[1] for r in few}))
     sides = broadcast_bounded(sides)
     hits = lines.join(sides, (lines["file_path"] == sides["file_path"]) & (lines["line_no"] == sides["index"]))
     found = hits.groupBy(*[sides[c] for c in ROW_KEY]).agg(

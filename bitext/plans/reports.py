@@ -64,6 +64,22 @@ def describe_metrics_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profile.describe_approx(_report(spark, tables_dir))
 
 
+def add_to_profile(report: DataFrame, folder: str) -> DataFrame:
+    """Save a summary of each corpus in ``report`` under ``folder``, replacing the
+    one that a corpus has there already, and return all summaries in it."""
+    spark = report.sparkSession
+    found = profile.summarize_corpora(report)
+    found.repartition("dataset_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("dataset_id").parquet(folder)
+    return spark.read.schema(found.schema).parquet(folder)
+
+
+def merge_corpus_profiles(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Profile of each corpus and of all, merged from one saved summary per corpus.
+    A later report only needs ``add_to_profile`` for the corpora that it holds."""
+    folder = f"{out_dir or new_run_dir(spark, 'merge_corpus_profiles')}/summaries"
+    return profile.merged_summaries(add_to_profile(_report(spark, tables_dir), folder))
+
+
 def metric_histogram(spark: SparkSession, tables_dir: str, metric: str = "lang_identify_prob1",
                      bins: int = 10) -> DataFrame:
     """Equal-width histogram of one metric, empty bins included."""

@@ -13,6 +13,7 @@ from bitext.operators.profile import beyond
 from bitext.plans.pairs import load_clean_pairs
 from bitext.session import new_run_dir
 from bitext.sources.reports import read_report, write_report
+from bitext.sources.lineindex import fetch_lines, index_blocks
 from bitext.sources.tables import Tables
 
 EXAMPLE_COLUMNS = ("dataset_id", "index", "src_line", "tgt_line")
@@ -126,3 +127,23 @@ def refresh_report_metrics(spark: SparkSession, tables_dir: str, out_dir: str |
     path = f"{out_dir or new_run_dir(spark, 'refresh_report_metrics')}/report"
     write_report(merged, path)
     return read_report(spark, path)
+
+
+def index_line_files(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Save an index of the delivered line files, with which ``raw_lines`` shows
+    lines without reading whole files."""
+    path = f"{out_dir or new_run_dir(spark, 'index_line_files')}/index"
+    write_report(index_blocks(Tables(spark, tables_dir).line_files()), path)
+    return read_report(spark, path)
+
+
+def raw_lines(rows: DataFrame, blocks: DataFrame, index: DataFrame) -> DataFrame:
+    """``rows`` of a report plus ``src_line`` and ``tgt_line`` as delivered, null
+    where there is no such line, fetched through an index of the line files."""
+    files = {"src_line": F.concat("path", "src_file"), "tgt_line": F.concat("path", "tgt_file")}
+    wanted = rows.select(F.explode(F.array(*files.values())).alias("file_path"), F.col("index").alias("line_no"))
+    lines = fetch_lines(wanted, blocks, index)
+    for name, path in files.items():
+        side = lines.select(F.col("file_path").alias("_path"), F.col("line_no").alias("_no"), F.col("line").alias(name))
+        rows = rows.join(side, (path == F.col("_path")) & (F.col("index") == F.col("_no")), "left").drop("_path", "_no")
+    return rows

@@ -133,13 +133,25 @@ def pairs_to_add(candidates: DataFrame, exported: DataFrame) -> DataFrame:
     return first.select("key.dataset_id", "key.index", "text1", "text2")
 
 
+def started_export(spark: SparkSession, tables_dir: str, folder: str) -> DataFrame:
+    """The lines of the export in ``folder``, which starts as a copy of the earlier
+    export in ``export_lines``."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder}/_SUCCESS")
+    if not path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path):
+        lines = Tables(spark, tables_dir).export_lines()
+        lines = lines.repartition("file_name").sortWithinPartitions("file_name", "line_no")
+        lines.select(F.col("line").alias("value")).write.mode("overwrite").text(folder)
+    return spark.read.text(folder).withColumnRenamed("value", "line")
+
+
 def extend_text_export(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Append the curated pairs that an earlier export lacks as further part
-    files under ``export``; earlier lines are not touched."""
-    out = out_dir or new_run_dir(spark, "extend_text_export")
+    """Append the curated pairs that an export lacks to it as further part files;
+    earlier lines are not touched.  The export is the folder ``export`` of
+    ``out_dir``, so a second run there finds nothing left to add."""
+    folder = f"{out_dir or new_run_dir(spark, 'extend_text_export')}/export"
     judged = judge_pairs(load_pairs(spark, tables_dir), PRESETS["production"], fitted_scorer(spark, tables_dir))
     judged = cut_lineage(judged.select("dataset_id", "index", "text1", "text2", "eval"))
-    exported, _ = parse_export_lines(Tables(spark, tables_dir).export_lines())
+    exported, _ = parse_export_lines(started_export(spark, tables_dir, folder))
     new = cut_lineage(pairs_to_add(_flat(judged.filter("eval")), exported))
-    new.select(export_line(new).alias("value")).write.mode("append").text(f"{out}/export")
+    new.select(export_line(new).alias("value")).write.mode("append").text(folder)
     return new

@@ -10,10 +10,13 @@ WITH v AS (
   ON lang_identify_prob1, lang_identify_prob2, length_clash_diff_ratio, number_clash_similarity, len_text1, len_text2
   INTO NAME metric VALUE value
 )
-SELECT metric, count(value) AS count, avg(value) AS mean, stddev_samp(value) AS std,
+SELECT m.metric, count(value) AS count, avg(value) AS mean, stddev_samp(value) AS std,
        min(value) AS min, max(value) AS max,
        quantile_cont(value, 0.05) AS p05, quantile_cont(value, 0.10) AS p10,
        quantile_cont(value, 0.25) AS p25, quantile_cont(value, 0.50) AS p50,
        quantile_cont(value, 0.75) AS p75, quantile_cont(value, 0.90) AS p90,
        quantile_cont(value, 0.99) AS p99
-FROM v WHERE value IS NOT NULL GROUP BY metric
+FROM (VALUES ('lang_identify_prob1'), ('lang_identify_prob2'), ('length_clash_diff_ratio'),
+             ('number_clash_similarity'), ('len_text1'), ('len_text2')) AS m(metric)
+LEFT JOIN v ON v.metric = m.metric
+GROUP BY m.metric

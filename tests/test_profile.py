@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import math
+import statistics
+
 import duckdb
 import pytest
 from pyspark.sql import functions as F
@@ -66,3 +69,34 @@ def test_split_is_reproducible_and_balanced(spark, data_dir):
     shares = {r["split"]: r["count"] / n for r in keys.groupBy("split").count().collect()}
     for label, p in sampling.DEFAULT_SPLITS.items():
         assert abs(shares.get(label, 0.0) - p) <= 0.01
+
+
+def test_metrics_without_values_have_a_row(spark):
+    df = spark.createDataFrame([(1.0, None)], "lang_identify_prob1 double, len_text1 long")
+    for table, counted in ((profile.describe, "count"), (profile.describe_approx, "count"), (profile.box_stats, "outliers")):
+        rows = {r["metric"]: r.asDict() for r in table(df, ["lang_identify_prob1", "len_text1"]).collect()}
+        empty = rows["len_text1"]
+        assert len(rows) == 2 and empty.pop(counted) == 0 and set(empty.values()) == {"len_text1", None}
+    assert profile.describe_approx(_values(spark), ["lang_identify_prob1"]).first()["mean"] == pytest.approx(22.0)
+
+
+def test_profiles_merge_from_saved_summaries(spark, tmp_path):
+    values = {"a": [1.0, 2.0, None, float("nan")], "b": [3.0, 4.0, 100.0] * 2000, "c": [None]}
+    rows = [(c, v) for c, vs in values.items() for v in vs]
+    other = ["lang_identify_prob2", "length_clash_diff_ratio", "number_clash_similarity", "len_text1", "len_text2"]
+    frame = spark.createDataFrame(rows, "dataset_id string, lang_identify_prob1 double")
+    frame = frame.withColumns({m: F.lit(None).cast("double") for m in other})
+    folder = f"{tmp_path}/summaries"
+    reports.add_to_profile(frame.filter("dataset_id != 'b'").union(frame.filter("dataset_id = 'b'").limit(7)), folder)
+    summaries = reports.add_to_profile(frame.filter("dataset_id = 'b'"), folder)  # reported again
+    got = {(r["dataset_id"], r["metric"]): r for r in profile.merged_summaries(summaries).collect()}
+    assert len(got) == 4 * 6 and got["c", "lang_identify_prob1"]["count"] == 0 and got["c", "lang_identify_prob1"]["p50"] is None
+    for key in ("a", "b", None):
+        xs = sorted(v for c, v in rows if key in (c, None) and v is not None and v == v)
+        r, n = got[key, "lang_identify_prob1"], len(xs)
+        assert (r["count"], r["min"], r["max"]) == (n, xs[0], xs[-1])
+        assert r["mean"] == pytest.approx(statistics.mean(xs)) and r["std"] == pytest.approx(statistics.stdev(xs))
+        for name, q in profile.DESCRIBE_PERCENTILES.items():
+            at = (n - 1) * q
+            low, high = max(0, math.floor(at - n / 100)), min(n - 1, math.ceil(at + n / 100))
+            assert xs[low] <= r[name] <= xs[high]

@@ -85,9 +85,14 @@ def test_pairs_to_add(spark):
     assert sorted(map(tuple, runs.pairs_to_add(new, old).collect())) == [("c", 1, "v", "w"), ("c", 3, "V", "w")]
 
 
-def test_extended_export_holds_new_pairs(spark, tables, tmp_path):
+def test_extended_export_grows_once(spark, tables, tmp_path):
+    old = Counter(r.line for r in Tables(spark, tables).export_lines().collect())
     new = runs.extend_text_export(spark, tables, str(tmp_path)).collect()
-    assert new and {(r.dataset_id, r["index"]) for r in new} == set(exported(spark, tmp_path))
+    grown = Counter(r.value for r in spark.read.text(f"{tmp_path}/export").collect())
+    assert new and old <= grown and (grown - old).total() == len(new)
+    assert {(r.dataset_id, r["index"]) for r in new} <= set(exported(spark, tmp_path))
+    assert runs.extend_text_export(spark, tables, str(tmp_path)).collect() == []
+    assert Counter(r.value for r in spark.read.text(f"{tmp_path}/export").collect()) == grown
 
 
 def test_export_reconciled_with_report(spark, tables):
