@@ -307,24 +307,48 @@ def greedy_gate(items: DataFrame, order_cols: Sequence[str], ws_col: str = "ws",
     return out.drop("_ord", "_first", "_rows", "_out", "_nbrs")
 
 
-def pair_gate(pairs: DataFrame, threshold: float = DEFAULT_THRESHOLD, key: Sequence[str] = ("dataset_id", "index"),
-              **kw) -> DataFrame:
-    """Near-duplicate gate on pairs with one shared index for both sides.
-
-    Sides are taken in order (key, side), the source before the target, and
-    each retained side enters the index even when the other side fails.
-    Returns ``key`` plus ``passed`` (both sides retained) and
-    ``min_hash_similarity1``/``min_hash_similarity2``."""
-    sides = pairs.select(
+def gate_behind(items: DataFrame, kept: DataFrame, order_cols: Sequence[str], threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
+    """``greedy_gate`` for items that come after the retained word sets ``kept``
+    (``ws``) of earlier runs.
+
+    Items like a kept set fail with their similarity to it; only the others are
+    compared with each other.  Kept sets are never compared among themselves."""
+    items = cut_lineage(items)
+    near = similar_kept_sets(items, kept, threshold).select("ws", "jaccard").unionByName(kept.select("ws", F.lit(1.0).alias("jaccard")))
+    near = near.groupBy("ws").agg(F.max("jaccard").alias("min_hash_similarity"))
+    near = cut_lineage(near.join(items.groupBy("ws").agg(F.count(F.lit(1)).alias("_rows")), "ws"))
+    met = cut_lineage(salted_join(items, near, ["ws"], "_rows", [F.col(c) for c in order_cols], how="left").drop("_rows"))
+    fresh = greedy_gate(met.filter(F.col("min_hash_similarity").isNull()).drop("min_hash_similarity"), order_cols, "ws", threshold)
+    return fresh.unionByName(met.filter(F.col("min_hash_similarity").isNotNull()).withColumn("passed", F.lit(False)))
+
+
+def side_sets(pairs: DataFrame, key: Sequence[str] = ("dataset_id", "index")) -> DataFrame:
+    """``key, side, ws``: the word sets of both texts of every pair."""
+    return pairs.select(
         *key,
         F.explode(F.array(
             F.struct(F.lit(1).alias("side"), word_set("text1").alias("ws")),
             F.struct(F.lit(2).alias("side"), word_set("text2").alias("ws")),
         )).alias("s"),
     ).select(*key, "s.side", "s.ws")
-    judged = greedy_gate(sides, [*key, "side"], "ws", threshold, **kw)
+
+
+def pair_verdicts(judged: DataFrame, key: Sequence[str] = ("dataset_id", "index")) -> DataFrame:
+    """``key``, ``passed`` (both sides retained) and ``min_hash_similarity1`` and
+    ``min_hash_similarity2`` from judged sides."""
     return judged.groupBy(*key).agg(
         F.bool_and("passed").alias("passed"),
         F.max(F.when(F.col("side") == 1, F.col("min_hash_similarity"))).alias("min_hash_similarity1"),
         F.max(F.when(F.col("side") == 2, F.col("min_hash_similarity"))).alias("min_hash_similarity2"),
     )
+
+
+def pair_gate(pairs: DataFrame, threshold: float = DEFAULT_THRESHOLD, key: Sequence[str] = ("dataset_id", "index"),
+              **kw) -> DataFrame:
+    """Near-duplicate gate on pairs with one shared index for both sides.
+
+    Sides are taken in order (key, side), the source before the target, and
+    each retained side enters the index even when the other side fails.
+    Returns ``key`` plus ``passed`` (both sides retained) and
+    ``min_hash_similarity1``/``min_hash_similarity2``."""
+    return pair_verdicts(greedy_gate(side_sets(pairs, key), [*key, "side"], "ws", threshold, **kw), key)

@@ -16,7 +16,7 @@ from bitext.operators.report import FULL_COLUMNS
 from bitext.plans.curate import PRESETS, exact_duplicate_step, judge_pairs, length_step, number_step, write_judged
 from bitext.plans.language import PRODUCTION_LANG_THRESHOLD, fit_model, fitted_scorer
 from bitext.plans.pairs import PRODUCTION_LENGTH_LIMIT, PRODUCTION_NUMBER_THRESHOLD, load_pairs
-from bitext.session import cut_lineage, new_run_dir
+from bitext.session import cut_lineage, is_written, new_run_dir
 from bitext.sources import corpora
 from bitext.sources.export import export_line, parse_export_lines
 from bitext.sources.linefiles import lines_of_blocks
@@ -136,8 +136,7 @@ def pairs_to_add(candidates: DataFrame, exported: DataFrame) -> DataFrame:
 def started_export(spark: SparkSession, tables_dir: str, folder: str) -> DataFrame:
     """The lines of the export in ``folder``, which starts as a copy of the earlier
     export in ``export_lines``."""
-    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder}/_SUCCESS")
-    if not path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path):
+    if not is_written(spark, folder):
         lines = Tables(spark, tables_dir).export_lines()
         lines = lines.repartition("file_name").sortWithinPartitions("file_name", "line_no")
         lines.select(F.col("line").alias("value")).write.mode("overwrite").text(folder)

@@ -44,6 +44,12 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     return f"{work_root(spark)}/{name}/run-{uuid.uuid4().hex[:12]}"
 
 
+def is_written(spark: SparkSession, folder: str) -> bool:
+    """Whether a Spark job has finished writing to ``folder``."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder}/_SUCCESS")
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder and cut its lineage,
     so lost executors do not force a recomputation of everything before it."""

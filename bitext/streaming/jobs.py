@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 
 from bitext.operators.clean import clean_pairs
 from bitext.operators.gates import all_passed, length_ratio_gate, number_agreement_gate
+from bitext.operators.sampling import assign_split
 from bitext.plans.pairs import PRODUCTION_LENGTH_LIMIT, PRODUCTION_NUMBER_THRESHOLD
 from bitext.session import new_run_dir
 from bitext.sources import corpora
+from bitext.sources.reports import write_if_any
 from bitext.sources.tables import MANIFEST_COLUMNS, Tables
 from bitext.streaming.pairs import (
     batch_folder_writer,
@@ -109,6 +111,29 @@ def screen_registrations(spark: SparkSession, manifest_path: str, lines: DataFra
     return rows.select("dataset_id", "index", "eval", "length_clash_diff_ratio", "number_clash_similarity")
 
 
+def split_report_stream(spark: SparkSession, report_path: str, out_dir: str, seed: int = 0,
+                        max_files_per_trigger: int | None = None) -> DataFrame:
+    """Training, validation and test rows of every report file under
+    ``report_path`` so far, each batch added to ``out_dir/split``.
+
+    A row's label depends on its key and the seed alone, so batches need not know
+    each other.  A stopped run goes on after its last finished batch and writes the
+    interrupted one anew.  Batches without accepted rows leave no files."""
+    schema = spark.read.parquet(report_path).schema
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    labelled = assign_split(reader.parquet(report_path), seed)
+    folder = f"{out_dir}/split"
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        write_if_any(batch, f"{folder}/batch={batch_id}")
+
+    run_to_end(labelled, add, f"{out_dir}/checkpoint")
+    rows = read_batches(spark, folder, labelled.schema, key=None)
+    return rows.select(*labelled.columns)
+
+
 def table_glob(tables_dir: str, name: str) -> str:
     """A glob matching the one Parquet file or folder of table ``name``: file
     stream sources take folders or globs, not single-file paths."""
@@ -135,3 +160,9 @@ def incremental_screen_report(spark: SparkSession, tables_dir: str, out_dir: str
     lines = Tables(spark, tables_dir).lines()
     out = out_dir or new_run_dir(spark, "incremental_screen_report")
     return screen_registrations(spark, table_glob(tables_dir, "corpus_manifest"), lines, out)
+
+
+def split_report_in_batches(spark: SparkSession, tables_dir: str, out_dir: str | None = None, seed: int = 0) -> DataFrame:
+    """The split of the stored report, read as a stream."""
+    out = out_dir or new_run_dir(spark, "split_report_in_batches")
+    return split_report_stream(spark, table_glob(tables_dir, "prior_report"), out, seed)

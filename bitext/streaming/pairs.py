@@ -127,11 +127,11 @@ def batch_folder_writer(folder: str, transform):
 
 
 def read_batches(spark: SparkSession, folder: str, schema: str, key=PAIR_KEY) -> DataFrame:
-    """Every batch folder's rows, one per key."""
+    """Every batch folder's rows, one per key; all rows without a ``key``."""
     try:
         rows = spark.read.schema(schema).parquet(folder)
     except Exception as e:
         if "PATH_NOT_FOUND" in str(e) or "Path does not exist" in str(e):
             return spark.createDataFrame([], schema)
         raise
-    return rows.dropDuplicates(list(key))
+    return rows.dropDuplicates(list(key)) if key else rows

@@ -5,10 +5,12 @@ from __future__ import annotations
 
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from bitext.operators.dedup import mark_exact_duplicates
 from bitext.plans import pairs as batch
+from bitext.operators.sampling import assign_split
 from bitext.sources.tables import Tables
 from bitext.streaming import jobs
 
@@ -75,3 +77,28 @@ def test_screen_report_upserts_late_registrations(spark, data_dir):
     want = jobs.screened(batch.load_pairs(spark, tables)).select(
         "dataset_id", "index", "eval", "length_clash_diff_ratio", "number_clash_similarity")
     assert _bag(got) == _bag(want)
+
+
+def test_report_split_goes_on_after_a_stop(spark, sf0001, tmp_path):
+    report = spark.read.parquet(f"{sf0001}/prior_report.parquet")
+    whole = assign_split(report, 3)
+    arrivals, out = f"{tmp_path}/reports", f"{tmp_path}/out"
+    report.filter("not eval or eval is null").coalesce(1).write.parquet(arrivals)
+    assert jobs.split_report_stream(spark, arrivals, out, 3).count() == 0 and not (tmp_path / "out" / "split").exists()
+    report.filter("eval").repartition(4).write.mode("append").parquet(arrivals)
+    write, calls = jobs.write_if_any, []
+
+    def failing(batch, path):
+        calls.append(path)
+        write(batch, path)
+        if len(calls) == 2:  # made up for the test: a stop after a batch is written but before it is finished
+            raise RuntimeError("stopped")
+
+    jobs.write_if_any = failing
+    try:
+        with pytest.raises(Exception, match="stopped"):
+            jobs.split_report_stream(spark, arrivals, out, 3, max_files_per_trigger=1)
+    finally:
+        jobs.write_if_any = write
+    found = jobs.split_report_stream(spark, arrivals, out, 3, max_files_per_trigger=1)
+    assert found.exceptAll(whole).isEmpty() and whole.exceptAll(found).isEmpty()
