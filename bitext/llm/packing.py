@@ -45,10 +45,10 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True
         spec = json.loads(definition)
         split = spec.get("pre_tokenizer") or {}
         self.by_word = (split.get("type"), split.get("add_prefix_space"), spec.get("normalizer")) == ("ByteLevel", False, None)
+        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.between = self._ids(["\0"])[0]
         self.known: dict[str, bytes | None] = {}
         self.characters = 0
@@ -81,7 +81,8 @@ class Encoder:
         found = []
         for text, head, ws in zip(texts, heads, words):
             ids = list(map(self.known.__getitem__, ws))
-            found.append(np.frombuffer(self._ids([text])[0] if None in ids else head + b"".join(ids), "<u4"))
+            whole = None in ids or any(s in text for s in self.special)
+            found.append(np.frombuffer(self._ids([text])[0] if whole else head + b"".join(ids), "<u4"))
         return found
 
 

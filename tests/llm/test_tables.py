@@ -2,7 +2,9 @@
 
 import os
 import random
+import struct
 import zipfile
+import zlib
 from collections import defaultdict
 
 import pytest
@@ -72,3 +74,16 @@ def test_toxic_words_are_learned(spark, documents, labelled):
     assert len(found) == 202
     if labelled:
         assert all(r.predicted == r.doc_id % 2 for r in found if 150 <= r.doc_id < 200)
+
+
+def test_special_tokens_keep_their_ids(documents):
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    tokenizer = Tokenizer.from_file(path)
+    special = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
+    texts = [f"a {s} b" for s in special] + [f"{s}{s}  x{s}" for s in special] + ["plain text", " two  blanks "]
+    found = {r.doc_id: r for r in packing.pack_documents(documents(list(enumerate(texts))), path).collect()}
+    for i, text in enumerate(texts):
+        ids = [*tokenizer.encode(text, add_special_tokens=False).ids, 1]
+        assert (found[i].doc_tokens, found[i].ids_crc32) == (len(ids), zlib.crc32(struct.pack(f"<{len(ids)}I", *ids)))
