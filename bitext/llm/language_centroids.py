@@ -12,7 +12,6 @@ The classifier is fitted on a sample: about ``per_language`` texts of every labe
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -29,8 +28,6 @@ SLOTS = 1 << SLOT_BITS
 CHUNK = 1 << 20
 BATCH = 256
 
-_LETTER = re.compile(r"[^\W\d_]")
-
 
 @dataclass(frozen=True)
 class Centroids:
@@ -123,7 +120,7 @@ def identify(
         for batch in batches:
             for start in range(0, batch.num_rows, BATCH):
                 part = batch.slice(start, BATCH)
-                texts = [t if t and _LETTER.search(t) and model.languages else "" for t in part.column(1).to_pylist()]
+                texts = [t if t and any(map(str.isalpha, t)) and model.languages else "" for t in part.column(1).to_pylist()]
                 near = np.zeros(len(texts))
                 found = ["und"] * len(texts)
                 if any(texts):
