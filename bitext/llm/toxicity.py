@@ -130,8 +130,9 @@ def fit_toxicity(
     share = F.pmod(F.xxhash64("id"), F.lit(1_000_000)) / 1_000_000
     most = F.when(F.col("toxic"), per_class / count.get(True, 1)).otherwise(per_class / count.get(False, 1))
     drawn = labels.where(share < most)
-    sample = saved(docs.join(F.broadcast(drawn), docs[doc_id] == drawn["id"]).select(
-        "toxic", full_text(F.col(text)).alias("text"), (F.pmod(F.xxhash64("id", F.lit("curve")), F.lit(4)) == 0).alias("curve")), "toxicity-sample")
+    texts = docs.select(F.col(doc_id).alias("doc_id"), full_text(F.col(text)).alias("text"))
+    sample = saved(texts.join(F.broadcast(drawn), F.col("doc_id") == F.col("id")).select(
+        "toxic", "text", (F.pmod(F.xxhash64("id", F.lit("curve")), F.lit(4)) == 0).alias("curve")), "toxicity-sample")
     model = _learn(sample.where("not curve"), docs.select(F.col(text)))
     rows = _scored(sample.where("curve").select("toxic", "text"), "toxic", "boolean", model).select("toxic", "evidence").collect()
     return _calibrated(model, np.array([r["evidence"] for r in rows]), np.array([r["toxic"] for r in rows], bool))

@@ -87,3 +87,12 @@ def test_special_tokens_keep_their_ids(documents):
     for i, text in enumerate(texts):
         ids = [*tokenizer.encode(text, add_special_tokens=False).ids, 1]
         assert (found[i].doc_tokens, found[i].ids_crc32) == (len(ids), zlib.crc32(struct.pack(f"<{len(ids)}I", *ids)))
+
+
+def test_columns_with_clashing_names_do_not_reach_the_scores(spark, documents):
+    rows = [(i, "plain words here " + "grumblefoot " * 3 * (i % 2)) for i in range(60)]  # made up for the test
+    labels = spark.createDataFrame([(i, i % 2) for i in range(40)], "doc_id long, toxic int")
+    docs = documents(rows)
+    extra = docs.selectExpr("*", "doc_id as id", "0 as toxic", "'x' as curve")
+    scores = [sorted(map(tuple, toxicity.score_toxicity(d, toxicity.fit_toxicity(d, labels)).collect())) for d in (docs, extra)]
+    assert scores[0] == scores[1]
