@@ -15,7 +15,6 @@ stretches with that part are equal.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterable, Iterator
 from hashlib import blake2b
 
@@ -30,7 +29,6 @@ from bitext.llm.tables import full_text, saved
 LEAST_WORDS = 40
 BATCH = 256
 
-_WORD = re.compile(r"\S+")
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -44,7 +42,7 @@ class Codes(dict):
     def of(self, text: str) -> np.ndarray:
         if len(self) > 500_000:
             self.clear()
-        words = _WORD.findall(text)
+        words = text.split()
         return np.fromiter(map(self.__getitem__, words), np.uint64, len(words))
 
 
@@ -85,10 +83,21 @@ def stretches(codes: np.ndarray, least_words: int) -> tuple[np.ndarray, np.ndarr
     return parts[starts], np.add.reduceat(run_hashes(codes, least_words), starts), starts, np.diff(np.append(starts, len(parts)))
 
 
+_LAST_SPACE = 0x3000
+_IS_SPACE = np.array([chr(i).isspace() for i in range(_LAST_SPACE + 2)])
+
+
+def word_places(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word of ``text.split()`` begins and ends."""
+    codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4")
+    edges = np.diff(np.concatenate([[True], _IS_SPACE[np.minimum(codes, _LAST_SPACE + 1)], [True]]).astype(np.int8))
+    return np.flatnonzero(edges < 0), np.flatnonzero(edges > 0)
+
+
 def without_runs(text: str, runs: list[dict[str, int]], least_words: int) -> tuple[str, list[dict[str, int]]]:
     """``text`` without ``runs`` (``count`` neighbours from word ``start`` on), and the deleted
     spans.  Of the white space around a span, the side with more line breaks stays."""
-    words = [m.span() for m in _WORD.finditer(text)]
+    begins, ends = word_places(text)
     spans: list[list[int]] = []
     for start, end in sorted((r["start"], r["start"] + r["count"] - 1 + least_words) for r in runs):
         if spans and start <= spans[-1][1]:
@@ -97,10 +106,10 @@ def without_runs(text: str, runs: list[dict[str, int]], least_words: int) -> tup
             spans.append([start, end])
     left, removed, at = [], [], 0
     for first, end in spans:
-        begin, stop = words[first][0], words[end - 1][1]
-        before = words[first - 1][1] if first else 0
-        after = words[end][0] if end < len(words) else len(text)
-        if first and (end == len(words) or text.count("\n", before, begin) < text.count("\n", stop, after)):
+        begin, stop = int(begins[first]), int(ends[end - 1])
+        before = int(ends[first - 1]) if first else 0
+        after = int(begins[end]) if end < len(begins) else len(text)
+        if first and (end == len(begins) or text.count("\n", before, begin) < text.count("\n", stop, after)):
             begin = before
         else:
             stop = after
@@ -181,14 +190,13 @@ def drop_repeated_passages(
     rows = docs.select(F.struct(*others).alias("row"), full_text(F.col(text)).alias("text"), node)
     rows = rows.join(repeated, "node", "left").select("row", "text", "runs")
     span = StructType([StructField("start", LongType()), StructField("end", LongType())])
-    spans = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
+    kind = pa.struct([("text", pa.string()), ("removed", pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])))])
 
-    def delete(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            left = [without_runs(t.as_py(), r.as_py(), least_words) if r.is_valid else (t.as_py(), [])
-                    for t, r in zip(batch.column(1), batch.column(2))]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([t for t, _ in left], pa.string()), pa.array([r for _, r in left], spans)],
-                ["row", "text", "removed"])
+    @F.arrow_udf(StructType([StructField("text", StringType()), StructField("removed", ArrayType(span))]))
+    def delete(texts: pa.Array, runs: pa.Array) -> pa.Array:
+        left = [r.is_valid and dict(zip(("text", "removed"), without_runs(t.as_py(), r.as_py(), least_words))) or None for t, r in zip(texts, runs)]
+        return pa.array(left, kind)
 
-    return rows.mapInArrow(delete, StructType([rows.schema["row"], StructField("text", StringType()), StructField("removed", ArrayType(span))]))
+    # Only texts that lose something leave the JVM.
+    edited = rows.withColumn("left", delete(F.when(F.col("runs").isNotNull(), F.col("text")), F.col("runs")))
+    return edited.select("row", F.coalesce("left.text", "text").alias("text"), F.coalesce("left.removed", F.array().cast(ArrayType(span))).alias("removed"))
