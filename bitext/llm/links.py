@@ -8,22 +8,22 @@ from pyspark.sql import functions as F
 from bitext.llm.tables import saved
 
 
-def stars(members: DataFrame) -> DataFrame:
-    """``bucket, first, node``: every other member of a bucket with its first one.
-    Both sides are plain shuffles, which Spark splits where a bucket is large."""
-    firsts = members.groupBy("bucket").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first < last")
-    return members.join(firsts.select("bucket", "first"), "bucket").where("first < node")
-
-
-def led_pairs(members: DataFrame) -> DataFrame:
+def led_pairs(members: DataFrame, leaders: DataFrame | None = None) -> DataFrame:
     """``bucket, node, a, b, crowded``: every other member of a bucket paired with
     its leader, ``a`` being the smaller of the two; ``crowded`` buckets hold more
-    than these two.  Leaders are drawn by hash, so
+    than one to compare.  ``leaders`` (``bucket, chosen``) are texts from outside
+    that lead; in other buckets one is drawn by hash, so
     texts that share several buckets meet under different leaders.
     Both sides are plain shuffles, which Spark splits where a bucket is large."""
     drawn = F.min(F.struct(F.xxhash64("bucket", "node"), F.col("node").alias("leader")))
-    leaders = members.groupBy("bucket").agg(drawn.alias("drawn"), F.count("*").alias("n")).where("n > 1")
-    pairs = members.join(leaders.select("bucket", "drawn.leader", (F.col("n") > 2).alias("crowded")), "bucket").where("leader != node")
+    found = members.groupBy("bucket").agg(drawn.alias("drawn"), F.count("*").alias("n"))
+    if leaders is None:
+        found = found.select("bucket", "drawn.leader", (F.col("n") - 1).alias("others"))
+    else:
+        inside = F.col("chosen").isNull()
+        found = found.join(leaders, "bucket", "left").select(
+            "bucket", F.coalesce("chosen", "drawn.leader").alias("leader"), (F.col("n") - inside.cast("int")).alias("others"))
+    pairs = members.join(found.where("others > 0").select("bucket", "leader", (F.col("others") > 1).alias("crowded")), "bucket").where("leader != node")
     return pairs.select("bucket", "node", F.least("leader", "node").alias("a"), F.greatest("leader", "node").alias("b"), "crowded")
 
 
