@@ -96,3 +96,24 @@ def test_columns_with_clashing_names_do_not_reach_the_scores(spark, documents):
     extra = docs.selectExpr("*", "doc_id as id", "0 as toxic", "'x' as curve")
     scores = [sorted(map(tuple, toxicity.score_toxicity(d, toxicity.fit_toxicity(d, labels)).collect())) for d in (docs, extra)]
     assert scores[0] == scores[1]
+
+
+def test_a_fixed_toxic_phrase_is_learned(spark, documents):
+    """The phrase begins with a common word and always stands whole; it is made up for the test."""
+    rng = random.Random(4)
+    words = ["the", *("".join(rng.choices("abcdefghij", k=4)) for _ in range(200))]
+    texts = [rng.choices(words, k=80) for _ in range(300)]
+    for i in range(1, 300, 3):
+        texts[i].insert(rng.randrange(80), "the grumblefoot")
+    labels = spark.createDataFrame([(i, int(i % 3 == 1)) for i in range(200)], "doc_id long, toxic int")
+    docs = documents([(i, " ".join(t)) for i, t in enumerate(texts)])
+    found = toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs, labels)).collect()
+    assert all(r.predicted == (r.doc_id % 3 == 1) for r in found if r.doc_id >= 200)
+
+
+def test_toxicity_of_empty_tables_and_odd_texts(spark, documents):
+    labels = spark.createDataFrame([(1, 1), (2, None), (1, 0)], "doc_id long, toxic int")
+    for rows in ([], [(1, None), (1, ""), (None, "one"), (2, "word " * 30_000)]):
+        docs = documents(rows)
+        found = toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs, labels)).collect()
+        assert len(found) == len(rows) and all(r.predicted == 0 for r in found)
