@@ -11,8 +11,9 @@ from bitext.operators.gates import length_ratio_gate, number_agreement_gate
 from bitext.operators.lineage import ROW_KEY, attach_source_text as attach
 from bitext.operators.profile import beyond
 from bitext.plans.pairs import load_clean_pairs
-from bitext.session import new_run_dir
+from bitext.session import is_written, new_run_dir
 from bitext.sources.lineindex import fetch_lines, index_blocks
+from bitext.sources.merged import merge_report, read_stored_report, store_report
 from bitext.sources.reports import read_report, write_report
 from bitext.sources.tables import Tables
 
@@ -106,10 +107,16 @@ def refresh_report_metrics(spark: SparkSession, tables_dir: str, out_dir: str |
                            prob_threshold: float = 0.3, length_limit: float = 1.7,
                            number_threshold: float = 0.75) -> DataFrame:
     """Merge recomputed lengths, length ratio and number similarity into the
-    report (one row per key; repeated rows keep the most confident one),
-    keep its language probabilities, re-derive ``eval``, write the merged
-    report and return it.  Keys without a pair keep their stored metrics."""
-    target = R.best_row_per_key(Tables(spark, tables_dir).prior_report())
+    report in ``out_dir``, keep its language probabilities, re-derive ``eval``
+    and return the report.  Keys without a pair keep their stored metrics, and
+    parts of the report in which nothing changed are not written again.
+
+    A folder without a report gets the prior one first (one row per key;
+    repeated rows keep the most confident one)."""
+    path = f"{out_dir or new_run_dir(spark, 'refresh_report_metrics')}/report"
+    if not is_written(spark, f"{path}/commits"):
+        store_report(R.best_row_per_key(Tables(spark, tables_dir).prior_report()), path, ("dataset_id", "index"))
+    target = read_stored_report(spark, path)
     fresh = _recomputed(spark, tables_dir)
     metrics = ("len_text1", "len_text2", "length_clash_diff_ratio", "number_clash_similarity")
     fresh = fresh.select("dataset_id", "index", F.lit(True).alias("_hit"), *[F.col(m).alias(f"_new_{m}") for m in metrics])
@@ -124,9 +131,8 @@ def refresh_report_metrics(spark: SparkSession, tables_dir: str, out_dir: str |
         & (F.col("number_clash_similarity") > number_threshold)
     )
     merged = merged.withColumn("eval", F.coalesce(ok, F.lit(False))).select(*target.columns)
-    path = f"{out_dir or new_run_dir(spark, 'refresh_report_metrics')}/report"
-    write_report(merged, path)
-    return read_report(spark, path)
+    merge_report(merged, path, ("dataset_id", "index"))
+    return read_stored_report(spark, path)
 
 
 def index_line_files(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
