@@ -4,9 +4,10 @@ greedy near-duplicate gate, against brute-force statements."""
 from __future__ import annotations
 
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import duckdb
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -211,3 +212,30 @@ def test_random_sets_equal_the_sequential_pass(spark):
     base = [rng.sample(range(60), 9) for _ in range(12)]
     sets = [frozenset(map(str, rng.sample(b, 8) + rng.sample(range(60), rng.randrange(3)))) for b in rng.choices(base, k=1500)]
     assert _judged(spark, sets) == _sequential(sets)
+
+
+def _keys(sets, threshold, frequent):
+    """The keys of each set of word numbers."""
+    held_by = Counter(w for ws in sets for w in ws)
+    sizes = Counter(map(len, sets))
+    keys = neardup.SharedWordKeys({w: n for w, n in held_by.items() if n >= frequent}, sizes, threshold, frequent)
+    return [set(k["keys"]) for k in keys(pa.array([sorted(ws) for ws in sets], pa.list_(pa.int64()))).to_pylist()]
+
+
+@pytest.mark.parametrize("threshold", [0.4, 0.7, 0.75, 0.9])
+def test_similar_sets_share_a_key(threshold):
+    rng = random.Random(3)
+    base = [rng.sample(range(80), rng.randrange(1, 40)) for _ in range(40)]
+    sets = list({frozenset(rng.sample(b, max(1, len(b) - rng.randrange(4))) + rng.sample(range(80), rng.randrange(3))) for b in base * 15})
+    keys = _keys(sets, threshold, 2)
+    similar = [(i, j) for i in range(len(sets)) for j in range(i) if _jaccard(sets[i], sets[j]) >= threshold]
+    assert len(similar) > 100 and all(keys[i] & keys[j] for i, j in similar)
+
+
+def test_few_sets_share_a_key_in_a_large_corpus():
+    # Every word is frequent: with single words as keys, a set would meet hundreds of others at each.
+    rng = random.Random(4)
+    for count in (2_000, 20_000):
+        sets = list({frozenset(rng.sample(range(400), 10)) for _ in range(count)})
+        groups = Counter(k for keys in _keys(sets, 0.7, 16) for k in keys)
+        assert sum(n * n for n in groups.values()) < 2 * 16 * sum(groups.values())
