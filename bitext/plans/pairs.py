@@ -127,7 +127,9 @@ def untranslated_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pairs whose cleaned target is an exact, non-empty copy of the source."""
     pairs = load_clean_pairs(spark, tables_dir)
     copies = (F.col("text1") == F.col("text2")) & (F.length("text1") > 0)
-    return pairs.filter(copies).select("dataset_id", "index", "text1")
+    # Not a filter: the optimizer would move the comparison into the join of both
+    # sides and clean every text again for the exchange, the sort and the join.
+    return pairs.select("dataset_id", "index", F.explode(F.when(copies, F.array("text1"))).alias("text1"))
 
 
 def untranslated_share(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -59,3 +59,16 @@ def test_exact_duplicates_and_copies(spark, case):
     copies = Counter(d for d, _, a, b in rows if a == b and a)
     share = {r["dataset_id"]: r["copies"] for r in pairs.untranslated_share(spark, folder).collect()}
     assert {d: n for d, n in share.items() if n} == dict(copies)
+
+
+def test_untranslated_pairs_clean_each_text_once(spark, tmp_path):
+    manifest = [("d", "/x/", "a.en", "a.es", "en", "es", None)]
+    spark.createDataFrame(manifest, "dataset_id string, path string, src_file string, tgt_file string, src_lang string, tgt_lang string, "
+                          "registered_at timestamp").write.parquet(f"{tmp_path}/corpus_manifest.parquet")
+    sides = {"/x/a.en": ["Same  text", "one", "", "<b>tag</b>"], "/x/a.es": [" Same  text", "uno", "", "tag"]}
+    lines = [(path, i, line) for path, side in sides.items() for i, line in enumerate(side)]
+    spark.createDataFrame(lines, "file_path string, line_no long, line string").write.parquet(f"{tmp_path}/corpus_lines.parquet")
+    copies = pairs.untranslated_pairs(spark, str(tmp_path))
+    assert sorted(map(tuple, copies.collect())) == [("d", 0, "Same  text"), ("d", 3, "tag")]
+    plans = [df._jdf.queryExecution().optimizedPlan().toString() for df in (copies, pairs.clean_pairs_job(spark, str(tmp_path)))]
+    assert plans[0].count("regexp_replace") == plans[1].count("regexp_replace") > 0
