@@ -89,6 +89,21 @@ def test_special_tokens_keep_their_ids(documents):
         assert (found[i].doc_tokens, found[i].ids_crc32) == (len(ids), zlib.crc32(struct.pack(f"<{len(ids)}I", *ids)))
 
 
+def test_ids_are_those_of_the_tokenizer_and_each_word_is_merged_once():
+    from tokenizers import Tokenizer
+
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as f:
+        definition = f.read()
+    tokenizer, encoder = Tokenizer.from_str(definition), packing.Encoder(definition)
+    signs = [chr(c) for c in (*range(0xD800), *range(0xE000, 0x10000), 0x1F600, 0x20000)]
+    texts = ["".join(f"a{c}1{c}{c}.{c} {c}b" for c in signs[i:i + 64]) for i in range(0, len(signs), 64)]
+    texts += ["", " ", "it's  we'll 'sun\n\n\n x\t\r\n", "don't'll"]
+    assert [ids.tolist() for ids in encoder.encode(texts)] == [x.ids for x in tokenizer.encode_batch(texts, add_special_tokens=False)]
+    before = len(encoder.known)
+    encoder.encode(["A grumblefoot, a grumblefoot. The grumblefoot!\nOne grumblefoot\nTwo"])
+    assert sum("grumblefoot" in part for part in encoder.known) == 1 and len(encoder.known) > before
+
+
 def test_columns_with_clashing_names_do_not_reach_the_scores(spark, documents):
     rows = [(i, "plain words here " + "grumblefoot " * 3 * (i % 2)) for i in range(60)]  # made up for the test
     labels = spark.createDataFrame([(i, i % 2) for i in range(40)], "doc_id long, toxic int")
