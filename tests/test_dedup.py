@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import random
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -239,3 +240,19 @@ def test_few_sets_share_a_key_in_a_large_corpus():
         sets = list({frozenset(rng.sample(range(400), 10)) for _ in range(count)})
         groups = Counter(k for keys in _keys(sets, 0.7, 16) for k in keys)
         assert sum(n * n for n in groups.values()) < 2 * 16 * sum(groups.values())
+
+
+def test_saved_word_sets_take_little_more_than_their_text(spark):
+    rng = random.Random(8)
+    texts = [" ".join(sorted({f"w{rng.randrange(5_000)}" for _ in range(40)})) for _ in range(2_000)]
+    sets = spark.createDataFrame([(t.split(" "),) for t in texts], "ws array<string>")
+
+    def stored():
+        folder = Path(spark.sparkContext.getCheckpointDir().removeprefix("file:"))
+        return sum(f.stat().st_size for f in folder.rglob("part-*"))
+
+    neardup.cut_lineage(sets.limit(0))  # names the folder
+    before = stored()
+    saved = neardup.distinct_sets(sets)
+    assert stored() - before < 2 * sum(map(len, texts))
+    assert {" ".join(r.ws) for r in saved.collect()} == set(texts)
