@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from bitext.functions.patterns import DIGIT, PUNCT, TOKEN
+from bitext.functions.patterns import DIGIT, TOKEN
 
 ColumnOrName = Column | str
 
@@ -20,9 +20,9 @@ def char_length(c: ColumnOrName) -> Column:
 
 
 def word_count(c: ColumnOrName) -> Column:
-    """Words as the length gate counts them: punctuation is deleted first (so
-    ``well-known`` is one word), then white-space delimited tokens are counted."""
-    return F.regexp_count(F.regexp_replace(_col(c), PUNCT, ""), F.lit(TOKEN)).cast("long")
+    """Words as the length gate counts them: white-space delimited tokens that are
+    not punctuation alone (so ``well-known`` is one word and a lone dash none)."""
+    return F.regexp_count(_col(c), F.lit(TOKEN)).cast("long")
 
 
 def extract_numbers(c: ColumnOrName) -> Column:

@@ -15,8 +15,9 @@ SPACE = r"[\p{IsWhite_Space}\x1c-\x1f]"
 DIGIT = r"\p{Nd}"
 # One character that is neither a word character nor white space.
 PUNCT = r"[^\p{L}\p{N}_\p{IsWhite_Space}\x1c-\x1f]"
-# One maximal white-space delimited token.
-TOKEN = r"[^\p{IsWhite_Space}\x1c-\x1f]+"
+# A white-space delimited token from its first word character on; tokens of
+# punctuation alone do not match.
+TOKEN = rf"{WORD}[^\p{{IsWhite_Space}}\x1c-\x1f]*+"
 
 # The same white-space set spelled out as characters, for Spark's character-set
 # trim: the Unicode White_Space code points, then U+001C..U+001F.

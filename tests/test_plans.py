@@ -3,6 +3,7 @@ pair table shuffles once, and nothing is gathered into one task."""
 
 from __future__ import annotations
 
+from bitext.operators.gates import length_ratio_gate
 from bitext.plans import pairs, reports
 
 
@@ -33,3 +34,9 @@ def test_survivors_use_python_only_for_normal_forms(spark, data_dir):
 def test_no_single_partition(spark, data_dir):
     p = plan(pairs.survivors_per_corpus(spark, f"{data_dir}/sf0.01"))
     assert "SinglePartition" not in p
+
+
+def test_words_of_a_text_are_counted_once(spark):
+    texts = spark.range(2).selectExpr("string(id) text1", "string(id + 1) text2")
+    p = plan(length_ratio_gate(texts, reject_empty=True))
+    assert p.count("regexp") == 2
