@@ -31,7 +31,7 @@ HOLDOUT_BUCKETS = 5
 DEFAULT_TEMPERATURE = 4.0
 # Rows of the weight matrix, and code points that are scored at a time.
 BUCKETS = 1 << 18
-WINDOW = 1 << 16
+WINDOW = 1 << 13
 # One match per code point: it captures the n code points ahead and consumes
 # one, so matches never start inside a surrogate pair.
 GRAM_PATTERN = r"(?s)(?=(.{{{n}}}))."
@@ -99,7 +99,8 @@ def bucket_of(codes: np.ndarray, size: int) -> np.ndarray:
     """Bucket of the n-gram that starts at each place, by its code points."""
     mixed = np.full(len(codes) - size + 1, size, np.uint64)
     for k in range(size):
-        mixed = (mixed ^ codes[k:len(codes) - size + 1 + k]) * np.uint64(0x9E3779B97F4A7C15)
+        mixed ^= codes[k:len(codes) - size + 1 + k]
+        mixed *= np.uint64(0x9E3779B97F4A7C15)
         mixed ^= mixed >> np.uint64(32)
     return (mixed >> np.uint64(7)).astype(np.int64) & (BUCKETS - 1)
 
@@ -117,20 +118,21 @@ def _sums(texts: list[str], weights: np.ndarray, known: np.ndarray) -> tuple[np.
     sums, counts = np.zeros((len(texts), weights.shape[1])), np.zeros(len(texts), np.int64)
     for start in range(0, len(codes), WINDOW):
         part = codes[start:start + WINDOW + max(NGRAM_SIZES) - 1]
+        at = np.arange(start, min(start + WINDOW, len(codes)))
+        owners = np.searchsorted(ends, at, side="right")
+        left, letters = ends[owners] - at, part != 32
         for size in NGRAM_SIZES:
             if len(part) < size:
                 continue
             bucket = bucket_of(part, size)[:WINDOW]
-            at = start + np.arange(len(bucket))
-            owner = np.searchsorted(ends, at, side="right")
             filled = np.zeros(len(bucket), bool)
             for k in range(size):
-                filled |= part[k:k + len(bucket)] != 32
-            use = known[bucket] & filled & (at + size <= ends[owner])
-            bucket, owner = bucket[use], owner[use]
-            if len(owner):
+                filled |= letters[k:k + len(bucket)]
+            use = np.flatnonzero(known[bucket] & filled & (left[:len(bucket)] >= size))
+            if len(use):
+                owner = owners[use]
                 firsts = np.flatnonzero(np.r_[True, owner[1:] != owner[:-1]])
-                sums[owner[firsts]] += np.add.reduceat(weights[bucket], firsts, axis=0)
+                sums[owner[firsts]] += np.add.reduceat(weights.take(bucket[use], axis=0), firsts, axis=0)
                 counts[owner[firsts]] += np.diff(np.r_[firsts, len(owner)])
     return sums, counts
 

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from bitext.operators import langid
 from bitext.plans import language
+from bitext.sources.tables import Tables
 
 
 @pytest.fixture(scope="module")
@@ -15,8 +19,6 @@ def scorer(spark, data_dir):
 
 
 def test_heldout_accuracy(spark, data_dir, scorer):
-    from bitext.sources.tables import Tables
-
     ev = langid.evaluate(scorer, Tables(spark, f"{data_dir}/sf0.01").lang_samples()).collect()
     n = sum(r["n"] for r in ev)
     correct = sum(r["correct"] for r in ev)
@@ -66,3 +68,13 @@ def test_own_model_through_the_gate(spark):
     assert got[0]["language_passed"] and got[0]["lang_identify_prob1"] == 0.9
     assert not got[1]["language_passed"] and got[1]["label1"] == "es"
     assert got[2]["label1"] == "es"
+
+
+def test_scoring_needs_little_memory_besides_the_texts():
+    weights, known = np.ones((langid.BUCKETS, 20)), np.ones(langid.BUCKETS, bool)
+    tracemalloc.start()
+    sums, counts = langid._sums(["abc" * 40_000], weights, known)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert counts[0] == sums[0, 0] == 3 * 120_000 - 3
+    assert peak < 6_000_000
