@@ -76,12 +76,13 @@ def fit(samples: DataFrame, text_col: str = "text", lang_col: str = "lang",
     )
     labels = sorted(r[0] for r in train.select("lang").distinct().collect())
     docs = train.groupBy("lang").agg(F.count(F.lit(1)).alias("docs"))
-    counts = train.select("lang", F.explode("grams").alias("feature")).groupBy("lang", "feature").agg(
-        F.count(F.lit(1)).alias("c")
-    )
-    vocab = counts.select("feature").distinct()
-    grid = vocab.select("feature", F.explode(F.array(*[F.lit(x) for x in labels])).alias("lang"))
-    grid = grid.join(counts, ["lang", "feature"], "left").withColumn("c", F.coalesce("c", F.lit(0)))
+    # A plain explode would first look for empty lists, and extract all n-grams again for it.
+    found = train.select("lang", F.explode_outer("grams").alias("feature")).filter(F.col("feature").isNotNull())
+    counts = found.groupBy("lang", "feature").agg(F.count(F.lit(1)).alias("c"))
+    # Every n-gram with every label, gathered from one pass over the texts.
+    wide = counts.groupBy("feature").agg(F.sum("c"), *[F.sum(F.when(F.col("lang") == x, F.col("c"))).alias(f"c{i}") for i, x in enumerate(labels)])
+    cells = F.array(*[F.struct(F.lit(x).alias("lang"), F.coalesce(f"c{i}", F.lit(0)).alias("c")) for i, x in enumerate(labels)])
+    grid = wide.select("feature", F.inline(cells.cast("array<struct<lang:string,c:bigint>>")))
     totals = grid.groupBy("lang").agg(F.sum("c").alias("mass"), F.count(F.lit(1)).alias("v"))
     weights = grid.join(F.broadcast(totals), "lang").select(
         "lang", "feature",

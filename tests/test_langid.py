@@ -70,6 +70,13 @@ def test_own_model_through_the_gate(spark):
     assert got[2]["label1"] == "es"
 
 
+def test_fit_extracts_ngrams_once(spark, sf0001):
+    model = langid.fit(Tables(spark, sf0001).lang_samples())
+    model.collect()
+    ran = model._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert ran.count("regexp_extract_all(") == len(langid.NGRAM_SIZES)
+
+
 def test_scoring_needs_little_memory_besides_the_texts():
     weights, known = np.ones((langid.BUCKETS, 20)), np.ones(langid.BUCKETS, bool)
     tracemalloc.start()
