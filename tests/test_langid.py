@@ -70,8 +70,10 @@ def test_own_model_through_the_gate(spark):
     assert got[2]["label1"] == "es"
 
 
-def test_fit_extracts_ngrams_once(spark, sf0001):
-    model = langid.fit(Tables(spark, sf0001).lang_samples())
+def test_fit_extracts_ngrams_once(spark, tmp_path):
+    rows = spark.createDataFrame([("the cat", "en"), ("el gato", "es"), ("", "en"), (None, "es")], "text string, lang string")
+    rows.write.parquet(f"{tmp_path}/samples")
+    model = langid.fit(spark.read.parquet(f"{tmp_path}/samples"))
     model.collect()
     ran = model._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
     assert ran.count("regexp_extract_all(") == len(langid.NGRAM_SIZES)
