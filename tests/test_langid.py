@@ -87,3 +87,9 @@ def test_scoring_needs_little_memory_besides_the_texts():
     tracemalloc.stop()
     assert counts[0] == sums[0, 0] == 3 * 120_000 - 3
     assert peak < 6_000_000
+
+
+def test_buckets_of_a_model_equal_those_of_single_ngrams():
+    grams = ["a", "bc", "\u00e9 x", "\U0001f600", "abc", " b"]
+    assert langid._buckets(grams).tolist() == [int(langid.bucket_of(langid._codes(g), len(g))[0]) for g in grams]
+    assert langid._buckets([]).tolist() == []
