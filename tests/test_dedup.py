@@ -242,6 +242,17 @@ def test_few_sets_share_a_key_in_a_large_corpus():
         assert sum(n * n for n in groups.values()) < 2 * 16 * sum(groups.values())
 
 
+def test_long_texts_of_common_words_are_told_apart_before_words_travel(spark):
+    # A sketch of 64 bits is full for all of these texts.
+    rng = random.Random(9)
+    sets = [rng.sample(range(400), 120) for _ in range(600)]
+    sets += [s[:-5] for s in sets[:20]]
+    ids = neardup.distinct_sets(spark.createDataFrame([(sorted(map(str, s)),) for s in sets], "ws array<string>"))
+    ordered = neardup.order_words(ids)
+    assert 20 <= neardup._candidates(ordered, ordered, 0.7, within=True).count() < 40
+    assert neardup._similar(ordered, ordered, 0.7, within=True).count() == 20
+
+
 def test_saved_word_sets_take_little_more_than_their_text(spark):
     rng = random.Random(8)
     texts = [" ".join(sorted({f"w{rng.randrange(5_000)}" for _ in range(40)})) for _ in range(2_000)]
